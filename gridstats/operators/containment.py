@@ -17,76 +17,108 @@ OPEN = "open"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def _inside(boundary: str, facts: GridFacts) -> F.Column:
+def _inside(boundary: str) -> F.Column:
     x, y = F.col("x"), F.col("y")
+    lo_x, hi_x, lo_y, hi_y = (F.col(c) for c in ("_min_lon", "_max_lon", "_min_lat", "_max_lat"))
     if boundary == CLOSED:
-        return x.between(F.col("_min_lon"), F.col("_max_lon")) & y.between(F.col("_min_lat"), F.col("_max_lat"))
+        return x.between(lo_x, hi_x) & y.between(lo_y, hi_y)
     if boundary == OPEN:
-        return (
-            (x > F.col("_min_lon")) & (x < F.col("_max_lon")) & (y > F.col("_min_lat")) & (y < F.col("_max_lat"))
-        )
+        return (x > lo_x) & (x < hi_x) & (y > lo_y) & (y < hi_y)
     if boundary == HALF_OPEN:
         # Upper bounds are exclusive, except on the grid's outer maximum edge.
-        upper_x = (x < F.col("_max_lon")) | ((F.col("_max_lon") == F.lit(facts.max_lon)) & (x <= F.col("_max_lon")))
-        upper_y = (y < F.col("_max_lat")) | ((F.col("_max_lat") == F.lit(facts.max_lat)) & (y <= F.col("_max_lat")))
-        return (x >= F.col("_min_lon")) & upper_x & (y >= F.col("_min_lat")) & upper_y
+        upper_x = (x < hi_x) | ((hi_x == F.col("_outer_lon")) & (x <= hi_x))
+        upper_y = (y < hi_y) | ((hi_y == F.col("_outer_lat")) & (y <= hi_y))
+        return (x >= lo_x) & upper_x & (y >= lo_y) & upper_y
     raise ValueError(f"unknown boundary {boundary!r}; use 'half_open', 'closed' or 'open'")
 
 
+def _cell_side(name: str, cells: DataFrame, facts: GridFacts, bucket: tuple[float, float]) -> DataFrame:
+    bx, by = F.lit(float(bucket[0])), F.lit(float(bucket[1]))
+    return cells.select(
+        F.lit(name).alias("_grid"),
+        F.col("cell_id").alias("_cell_id"),
+        F.col("min_lon").alias("_min_lon"),
+        F.col("max_lon").alias("_max_lon"),
+        F.col("min_lat").alias("_min_lat"),
+        F.col("max_lat").alias("_max_lat"),
+        F.lit(facts.max_lon).alias("_outer_lon"),
+        F.lit(facts.max_lat).alias("_outer_lat"),
+        F.explode(F.sequence(F.floor(F.col("min_lon") / bx), F.floor(F.col("max_lon") / bx))).alias("_bx"),
+    ).withColumn("_by", F.explode(F.sequence(F.floor(F.col("_min_lat") / by), F.floor(F.col("_max_lat") / by))))
+
+
+def points_in_grids(
+    points: DataFrame,
+    grids: Sequence[tuple[str, DataFrame, GridFacts]],
+    boundary: str = HALF_OPEN,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Place points in the cells of several grids with one join.
+
+    ``points`` has ``x`` (longitude), ``y`` (latitude) and any other columns;
+    each grid is ``(name, cells, facts)`` with ``cells`` holding ``cell_id``
+    and the four bounds. The result is ``grid, cell_id`` and every point
+    column, one row per point and containing cell.
+
+    The range predicate runs after an equi-join on a bucket key: a point
+    gets one bucket per grid whose box holds it, ``(floor(x / bx), floor(y /
+    by))`` with that grid's bucket size, and each cell is exploded into the
+    buckets it overlaps. No pair repeats and the plan is a hash join, never a
+    nested loop. Buckets are as large as the grid's largest cell, so a cell
+    spans at most four of them. The cell side is broadcast when its size,
+    counted from ``facts``, is within ``broadcast_rows``; points are then
+    never shuffled and a hot cell costs nothing extra. Beyond it both sides
+    are shuffled on the bucket key and adaptive execution splits skewed
+    buckets.
+    """
+    live = [(name, cells, facts) for name, cells, facts in grids if facts.n > 0]
+    if not live:
+        return points.limit(0).select(
+            F.lit(None).cast("string").alias("grid"), F.lit(None).cast("bigint").alias("cell_id"), *points.columns
+        )
+    sides = None
+    keys = []
+    for name, cells, facts in live:
+        bucket = (facts.max_width, facts.max_height)
+        side = _cell_side(name, cells, facts, bucket)
+        sides = side if sides is None else sides.unionByName(side)
+        in_box = F.col("x").between(F.lit(facts.min_lon), F.lit(facts.max_lon)) & F.col("y").between(
+            F.lit(facts.min_lat), F.lit(facts.max_lat)
+        )
+        key = F.struct(
+            F.lit(name).alias("g"),
+            F.floor(F.col("x") / F.lit(float(bucket[0]))).alias("bx"),
+            F.floor(F.col("y") / F.lit(float(bucket[1]))).alias("by"),
+        )
+        keys.append(F.when(in_box, key))
+    if sum(f.n for _, _, f in live) * 4 <= broadcast_rows:
+        sides = F.broadcast(sides)
+    if len(keys) == 1:
+        point_side = points.where(keys[0].isNotNull()).withColumn("_k", keys[0])
+    else:
+        point_side = points.withColumn("_k", F.explode(F.filter(F.array(*keys), lambda k: k.isNotNull())))
+    point_side = point_side.select(
+        "*", F.col("_k.g").alias("_grid"), F.col("_k.bx").alias("_bx"), F.col("_k.by").alias("_by")
+    ).drop("_k")
+    joined = point_side.join(sides, ["_grid", "_bx", "_by"]).where(_inside(boundary))
+    return joined.select(F.col("_grid").alias("grid"), F.col("_cell_id").alias("cell_id"), *points.columns)
+
+
 def points_in_cells(
     points: DataFrame,
     cells: DataFrame,
     boundary: str = HALF_OPEN,
     facts: GridFacts | None = None,
-    keep: Sequence[str] = (),
-    bucket: tuple[float, float] | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Pair each point with every cell that contains it.
-
-    ``points`` has ``x`` (longitude) and ``y`` (latitude) and any other
-    columns; ``cells`` has ``cell_id`` and the four bounds. The result is
-    ``cell_id``, the ``keep`` columns of the cell, and every point column.
-
-    The range predicate is evaluated after an equi-join on a bucket key:
-    each point gets one bucket ``(floor(x / bx), floor(y / by))`` and each
-    cell is exploded into the buckets it overlaps, so no pair repeats and
-    the plan is a hash join, never a nested loop. With buckets at least as
-    large as the largest cell, a cell spans at most four buckets. The cell
-    side is broadcast when its exploded size, counted from ``facts``, is
-    within ``broadcast_rows``; then points are never shuffled and a hot cell
-    costs nothing extra. Beyond it both sides are shuffled on the bucket key
-    and adaptive execution splits skewed buckets.
+    """Pair each point with every cell of one grid that contains it.
+
+    ``boundary`` is ``"half_open"`` (lower bounds inclusive, upper bounds
+    exclusive except on the grid's outer maximum edge, so a point lies in at
+    most one cell of a regular grid), ``"closed"`` (a point on a shared edge
+    lies in both cells) or ``"open"`` (a point on any edge lies in none).
+    Result: ``cell_id`` and every point column. See :func:`points_in_grids`.
     """
     facts = facts or grid_facts(cells)
-    if facts.n == 0:
-        return points.limit(0).select(F.lit(None).cast("bigint").alias("cell_id"), *keep, *points.columns)
-    bx, by = bucket or (facts.max_width, facts.max_height)
-    inv_x, inv_y = F.lit(float(bx)), F.lit(float(by))
-    cell_side = cells.select(
-        F.col("cell_id").alias("_cell_id"),
-        *[F.col(k).alias(f"_k_{k}") for k in keep],
-        F.col("min_lon").alias("_min_lon"),
-        F.col("max_lon").alias("_max_lon"),
-        F.col("min_lat").alias("_min_lat"),
-        F.col("max_lat").alias("_max_lat"),
-        F.explode(F.sequence(F.floor(F.col("min_lon") / inv_x), F.floor(F.col("max_lon") / inv_x))).alias("_bx"),
-    ).withColumn(
-        "_by", F.explode(F.sequence(F.floor(F.col("_min_lat") / inv_y), F.floor(F.col("_max_lat") / inv_y)))
-    )
-    if facts.n * 4 <= broadcast_rows:
-        cell_side = F.broadcast(cell_side)
-    in_box = F.col("x").between(F.lit(facts.min_lon), F.lit(facts.max_lon)) & F.col("y").between(
-        F.lit(facts.min_lat), F.lit(facts.max_lat)
-    )
-    point_side = (
-        points.where(in_box)
-        .withColumn("_bx", F.floor(F.col("x") / inv_x))
-        .withColumn("_by", F.floor(F.col("y") / inv_y))
-    )
-    joined = point_side.join(cell_side, ["_bx", "_by"]).where(_inside(boundary, facts))
-    return joined.select(
-        F.col("_cell_id").alias("cell_id"),
-        *[F.col(f"_k_{k}").alias(k) for k in keep],
-        *points.columns,
-    )
+    placed = points_in_grids(points, [("_", cells, facts)], boundary, broadcast_rows)
+    return placed.drop("grid")

@@ -12,19 +12,25 @@ def with_ordered_index(df: DataFrame, order_by: Sequence[str], name: str, partit
     """Add ``name``: the 0-based rank of each row in ascending ``order_by``.
 
     The rank depends only on the values, never on partitioning or read
-    order. It is computed without moving the table into one task: rows are
-    range-partitioned on the sort key, numbered within their partition, and
-    shifted by the sizes of all earlier partitions (a table with one row per
-    partition). Rows must be distinct in ``order_by``.
+    order, and is computed without moving the table into one task. Rows are
+    split into ranges of the first sort column at approximate quantiles,
+    fetched once as a short list of bounds, so a row's range is a function
+    of its value alone; rows are numbered within their range and shifted by
+    the sizes of all earlier ranges (a table with one row per range). Rows
+    must be distinct in ``order_by``.
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     cols = list(order_by)
-    parts = df.repartitionByRange(partitions, *cols).withColumn("_part", F.spark_partition_id())
-    local = parts.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)) - 1
-    )
+    first = cols[0]
+    probs = [i / partitions for i in range(1, partitions)]
+    bounds = sorted({b for b in df.approxQuantile(first, probs, 0.001) if b is not None}) if probs else []
+    part = F.lit(0)
+    for b in bounds:
+        part = part + F.when(F.col(first) > F.lit(b), 1).otherwise(0)
+    parts = df.withColumn("_part", part)
+    local = parts.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)) - 1)
     sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))

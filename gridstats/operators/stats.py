@@ -43,15 +43,22 @@ def _keys(*groups: Sequence[str]) -> list[str]:
 def attach(base: DataFrame, agg: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of a per-group aggregate to ``base``.
 
-    With keys this is an equi-join on them. Without keys ``agg`` has one row,
-    and its columns are added as one scalar subquery, computed once.
+    With keys this is an equi-join on them. Without keys ``agg`` has exactly
+    one row (a global aggregate); it is computed once and its values are
+    added as typed literals, as a scalar subquery would.
     """
     k = list(keys)
     if k:
         return base.join(agg, k, how)
-    cols = [c for c in agg.columns]
-    packed = agg.select(F.struct(*cols).alias("_s")).scalar()
-    return base.select("*", *[packed[c].alias(c) for c in cols])
+    return with_scalars(base, agg)
+
+
+def with_scalars(base: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add every column of a one-row aggregate to every row of ``base``."""
+    row = one_row.first()
+    fields = one_row.schema.fields
+    values = [None] * len(fields) if row is None else list(row)
+    return base.select("*", *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, fields)])
 
 
 def _f(c: str | Column) -> Column:

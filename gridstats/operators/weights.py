@@ -79,12 +79,9 @@ def weight_totals(weights: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     s2 = degrees(weights, k).groupBy(*k).agg(F.sum(F.col("degree") * F.col("degree")).alias("s2"))
     if k:
         return s0.join(s1, k).join(s2, k)
-    return s0.select(
-        "s0",
-        "pairs",
-        s1.select(F.struct("s1")).scalar()["s1"].alias("s1"),
-        s2.select(F.struct("s2")).scalar()["s2"].alias("s2"),
-    )
+    from gridstats.operators.stats import with_scalars
+
+    return with_scalars(with_scalars(s0, s1), s2)
 
 
 def edge_summary(pairs: DataFrame) -> DataFrame:

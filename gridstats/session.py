@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -25,3 +25,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a reused intermediate table once and cut its lineage.
+
+    The rows are written to the session's checkpoint folder (a folder the
+    cluster shares), so later plans read them instead of recomputing them,
+    and a lost executor does not force recomputation from the sources. Use
+    it for tables whose size is bounded by the grid, such as cells, counts
+    per cell and neighbour weights.
+    """
+    return df.checkpoint(eager=True)
