@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space that a coordinate may carry.
-_EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
-# A plain decimal number: optional sign, digits with at most one decimal
-# point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# White space that may surround a coordinate.
+EDGE_SPACE = " \t\n\r\f\x0b"
+# The only characters of a plain decimal number with an exponent.
+NUMBER_CHARS = "0123456789+-.eE"
 
 
 def parse_coordinate(text: Column | str) -> Column:
     """Return the text as a finite double, or null when it is not a number.
 
-    Null, empty text, ``NaN``, ``Infinity``, words and decimal commas give
-    null. The expression never raises, whatever the text.
+    A valid coordinate, after trimming white space, is a plain decimal
+    number: an optional sign, digits with at most one decimal point and an
+    optional exponent. Null, empty text, ``NaN``, ``Infinity``, words,
+    decimal commas, hexadecimal and type suffixes give null, and so does a
+    value too large to be finite. The expression never raises.
+
+    The check is cheap on purpose: Catalyst copies it into every filter it
+    pushes down to the scan. Once the text holds only digits, signs, points
+    and exponent letters, the double parser accepts exactly the decimal
+    grammar, so no regular expression is needed.
     """
     col = F.col(text) if isinstance(text, str) else text
-    stripped = F.regexp_replace(col, _EDGE_SPACE, "")
+    stripped = F.btrim(col, F.lit(EDGE_SPACE))
     value = stripped.try_cast("double")
-    finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(stripped.rlike(DECIMAL_PATTERN) & finite, value)
+    plain = F.translate(stripped, NUMBER_CHARS, "") == F.lit("")
+    finite = F.abs(value) < F.lit(float("inf"))
+    return F.when(plain & finite, value)

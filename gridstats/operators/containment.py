@@ -61,8 +61,8 @@ def points_in_grids(
     column, one row per point and containing cell.
 
     The range predicate runs after an equi-join on a bucket key: a point
-    gets one bucket per grid whose box holds it, ``(floor(x / bx), floor(y /
-    by))`` with that grid's bucket size, and each cell is exploded into the
+    gets one bucket per grid, ``(floor(x / bx), floor(y / by))`` with that
+    grid's bucket size, and each cell is exploded into the
     buckets it overlaps. No pair repeats and the plan is a hash join, never a
     nested loop. Buckets are as large as the grid's largest cell, so a cell
     spans at most four of them. The cell side is broadcast when its size,
@@ -82,21 +82,22 @@ def points_in_grids(
         bucket = (facts.max_width, facts.max_height)
         side = _cell_side(name, cells, facts, bucket)
         sides = side if sides is None else sides.unionByName(side)
-        in_box = F.col("x").between(F.lit(facts.min_lon), F.lit(facts.max_lon)) & F.col("y").between(
-            F.lit(facts.min_lat), F.lit(facts.max_lat)
+        keys.append(
+            F.struct(
+                F.lit(name).alias("g"),
+                F.floor(F.col("x") / F.lit(float(bucket[0]))).alias("bx"),
+                F.floor(F.col("y") / F.lit(float(bucket[1]))).alias("by"),
+            )
         )
-        key = F.struct(
-            F.lit(name).alias("g"),
-            F.floor(F.col("x") / F.lit(float(bucket[0]))).alias("bx"),
-            F.floor(F.col("y") / F.lit(float(bucket[1]))).alias("by"),
-        )
-        keys.append(F.when(in_box, key))
     if sum(f.n for _, _, f in live) * 4 <= broadcast_rows:
         sides = F.broadcast(sides)
+    # A point outside a grid gets a bucket that no cell of the grid has, so
+    # the join drops it; no separate filter on the coordinates is needed,
+    # which keeps the (pushed down) scan filter short.
     if len(keys) == 1:
-        point_side = points.where(keys[0].isNotNull()).withColumn("_k", keys[0])
+        point_side = points.withColumn("_k", keys[0])
     else:
-        point_side = points.withColumn("_k", F.explode(F.filter(F.array(*keys), lambda k: k.isNotNull())))
+        point_side = points.withColumn("_k", F.explode(F.array(*keys)))
     point_side = point_side.select(
         "*", F.col("_k.g").alias("_grid"), F.col("_k.bx").alias("_bx"), F.col("_k.by").alias("_by")
     ).drop("_k")

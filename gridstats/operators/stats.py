@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstats.operators.indexing import with_ordered_index
-from gridstats.operators.weights import degrees, weight_totals
+from gridstats.operators.weights import degrees
 
 
 def _keys(*groups: Sequence[str]) -> list[str]:
@@ -65,55 +65,89 @@ def _f(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
-def value_moments(values: DataFrame, sizes: DataFrame, value_keys: Sequence[str] = ()) -> DataFrame:
-    """Per value group: ``n``, present rows, power sums and centred sums.
+def combine_rows(frames: Sequence[DataFrame]) -> DataFrame:
+    """Put the columns of several one-row aggregates side by side in one row.
 
-    ``sizes`` has ``<value keys>, n``. Absent cells are zeros: they add
-    ``(n - present) * mean^k`` to the centred sums of powers and widen the
-    range to include 0.
+    The frames are stacked with ``unionByName`` (each fills the others'
+    columns with null) and folded with one ``max`` per column, so all of
+    them are computed in a single plan and job, with no join.
     """
-    vk = list(value_keys)
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    cols = []
+    for f in frames:
+        cols.extend(c for c in f.columns if c not in cols)
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
+
+
+def _raw_moments(values: DataFrame, vk: list[str]) -> DataFrame:
+    """Per value group, in one pass: present rows, power sums, range and the
+    central moments of the present values (Spark's stable aggregates)."""
     x = _f("value")
-    raw = values.groupBy(*vk).agg(
+    return values.groupBy(*vk).agg(
         F.count(F.lit(1)).alias("present"),
         F.sum(x).alias("m1"),
         F.sum(x * x).alias("m2"),
         F.sum(x * x * x).alias("m3"),
         F.sum(x * x * x * x).alias("m4"),
-        F.min(x).alias("vmin"),
-        F.max(x).alias("vmax"),
+        F.min(x).alias("rmin"),
+        F.max(x).alias("rmax"),
+        F.var_pop(x).alias("_var"),
+        F.skewness(x).alias("_skew"),
+        F.kurtosis(x).alias("_kurt"),
     )
-    base = attach(sizes.select(*vk, "n"), raw, vk)
-    base = base.select(
-        *vk,
+
+
+def _derive_moments(df: DataFrame) -> DataFrame:
+    """Mean over all ``n`` cells, centred sums of powers and the range.
+
+    Absent cells are zeros. With ``e`` the deviations of the present values
+    from their own mean ``m_p`` and ``d = m_p - m``, the present values add
+    ``sum e^2 + n_p d^2`` and ``sum e^4 + 4 d sum e^3 + 6 d^2 sum e^2 +
+    n_p d^4``; each absent cell adds ``m^2`` and ``m^4``.
+    """
+    zero = F.lit(0.0)
+    n = _f("n")
+    np_ = F.coalesce(F.col("present"), F.lit(0)).cast("double")
+    m1 = F.coalesce(F.col("m1"), zero)
+    mean = F.try_divide(m1, n)
+    mp = F.when(np_ > 0, m1 / np_).otherwise(zero)
+    c2 = F.coalesce(F.col("_var"), zero) * np_
+    c3 = F.coalesce(F.col("_skew") * F.pow(c2, 1.5) / F.sqrt(np_), zero)
+    c4 = F.coalesce((F.col("_kurt") + 3) * c2 * c2 / np_, zero)
+    d = mp - mean
+    absent = n - np_
+    has_zero = np_ < n
+    return df.select(
+        *[c for c in df.columns if c not in ("n", "present", "m1", "m2", "m3", "m4", "rmin", "rmax", "_var", "_skew", "_kurt")],
         F.col("n").cast("bigint").alias("n"),
-        F.coalesce("present", F.lit(0)).alias("present"),
-        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("m1", "m2", "m3", "m4")],
-        "vmin",
-        "vmax",
-    ).withColumn("mean", F.try_divide(F.col("m1"), _f("n")))
-    centred = attach(values.select(*vk, "value"), base.select(*vk, "mean"), vk, "inner")
-    z = _f("value") - F.col("mean")
-    csum = centred.groupBy(*vk).agg(F.sum(z * z).alias("c2"), F.sum(z * z * z * z).alias("c4"))
-    out = attach(base, csum, vk)
-    absent = (F.col("n") - F.col("present")).cast("double")
-    has_zero = F.col("present") < F.col("n")
-    return out.select(
-        *vk,
-        "n",
-        "present",
-        "m1",
-        "m2",
-        "m3",
-        "m4",
-        "mean",
-        (F.coalesce("c2", F.lit(0.0)) + absent * F.pow("mean", 2)).alias("sum_z2"),
-        (F.coalesce("c4", F.lit(0.0)) + absent * F.pow("mean", 4)).alias("sum_z4"),
-        F.when(has_zero, F.least(F.coalesce("vmin", F.lit(0.0)), F.lit(0.0))).otherwise(F.col("vmin")).alias("vmin"),
-        F.when(has_zero, F.greatest(F.coalesce("vmax", F.lit(0.0)), F.lit(0.0))).otherwise(F.col("vmax")).alias("vmax"),
+        np_.cast("bigint").alias("present"),
+        m1.alias("m1"),
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("m2", "m3", "m4")],
+        mean.alias("mean"),
+        (c2 + np_ * d * d + absent * mean * mean).alias("sum_z2"),
+        (c4 + 4 * d * c3 + 6 * d * d * c2 + np_ * F.pow(d, 4) + absent * F.pow(mean, 4)).alias("sum_z4"),
+        F.when(has_zero, F.least(F.coalesce("rmin", zero), zero)).otherwise(F.col("rmin")).alias("vmin"),
+        F.when(has_zero, F.greatest(F.coalesce("rmax", zero), zero)).otherwise(F.col("rmax")).alias("vmax"),
     )
 
 
+def value_moments(values: DataFrame, sizes: DataFrame, value_keys: Sequence[str] = ()) -> DataFrame:
+    """Per value group: ``n``, present rows, power sums ``m1..m4``, mean,
+    centred sums ``sum_z2`` and ``sum_z4`` and the range ``vmin, vmax``.
+
+    ``sizes`` has ``<value keys>, n``. Absent cells count as zeros.
+    """
+    vk = list(value_keys)
+    raw = _raw_moments(values, vk)
+    if vk:
+        base = sizes.select(*vk, "n").join(raw, vk, "left")
+    else:
+        base = combine_rows([sizes.select("n"), raw])
+    return _derive_moments(base)
+
+
 def cross_sums(
     values: DataFrame, weights: DataFrame, value_keys: Sequence[str] = (), weight_keys: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
@@ -142,6 +176,16 @@ def cross_sums(
     return p, r
 
 
+def _weight_parts(weights: DataFrame, wk: list[str]) -> list[DataFrame]:
+    lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
+    pair = weights.groupBy(*wk, lo.alias("_lo"), hi.alias("_hi")).agg(F.sum("weight").alias("_t"))
+    s1_term = F.when(F.col("_lo") == F.col("_hi"), 2 * F.col("_t") * F.col("_t")).otherwise(F.col("_t") * F.col("_t"))
+    s1 = pair.groupBy(*wk).agg(F.sum(s1_term).alias("s1"))
+    s0 = weights.groupBy(*wk).agg(F.sum("weight").alias("s0"), F.count(F.lit(1)).alias("pairs"))
+    s2 = degrees(weights, wk).groupBy(*wk).agg(F.sum(F.col("degree") * F.col("degree")).alias("s2"))
+    return [s0, s1, s2]
+
+
 def global_sums(
     values: DataFrame,
     weights: DataFrame,
@@ -153,19 +197,24 @@ def global_sums(
 
     ``sum_cross = sum w_ij z_i z_j`` and ``sum_diff2 = sum w_ij (x_i -
     x_j)^2`` follow from the sparse sums: with mean m,
-    ``sum_cross = p - m r1 + m^2 s0`` and ``sum_diff2 = r2 - 2 p``.
+    ``sum_cross = p - m r1 + m^2 s0`` and ``sum_diff2 = r2 - 2 p``. Without
+    keys every part is a one-row aggregate and all are computed in one job.
     """
     vk, wk = list(value_keys), list(weight_keys)
     allk = _keys(vk, wk)
-    sizes = groups.select(*vk, "n").dropDuplicates(vk) if vk else groups.select("n").limit(1)
-    vm = value_moments(values, sizes, vk)
-    wt = weight_totals(weights, wk)
+    raw = _raw_moments(values, vk)
+    wparts = _weight_parts(weights, wk)
     p, r = cross_sums(values, weights, vk, wk)
-    base = groups.select(*allk)
-    out = attach(base, vm, vk, "inner" if vk else "left")
-    out = attach(out, wt, wk)
-    out = attach(out, p, allk)
-    out = attach(out, r, allk)
+    if not allk:
+        out = combine_rows([groups.select("n"), raw, *wparts, p, r])
+    else:
+        out = groups.select(*allk, "n")
+        out = attach(out, raw, vk)
+        for part in wparts:
+            out = attach(out, part, wk)
+        out = attach(out, p, allk)
+        out = attach(out, r, allk)
+    out = _derive_moments(out)
     zero = F.lit(0.0)
     s0 = F.coalesce("s0", zero)
     pp, r1, r2 = F.coalesce("p", zero), F.coalesce("r1", zero), F.coalesce("r2", zero)

@@ -79,9 +79,9 @@ def weight_totals(weights: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     s2 = degrees(weights, k).groupBy(*k).agg(F.sum(F.col("degree") * F.col("degree")).alias("s2"))
     if k:
         return s0.join(s1, k).join(s2, k)
-    from gridstats.operators.stats import with_scalars
+    from gridstats.operators.stats import combine_rows
 
-    return with_scalars(with_scalars(s0, s1), s2)
+    return combine_rows([s0, s1, s2])
 
 
 def edge_summary(pairs: DataFrame) -> DataFrame:

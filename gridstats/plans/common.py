@@ -23,15 +23,23 @@ GRIDS = ("region", "city", "fine")
 CATEGORIES = ("accidents", "criminals", "sufferers")
 
 
+# Ingested grids, their facts and their neighbour weights, per Spark
+# application and folder. Grids are fixed inputs that do not grow with the
+# incident data, so each is ingested once per application and the written
+# table is reused by every later analysis.
+_GRID_CACHE: dict[tuple, object] = {}
+
+
 class Tables:
     """The incident tables of one folder, read lazily and at most once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._grids: dict[str, DataFrame] = {}
-        self._facts: dict[str, GridFacts] = {}
-        self._weights: dict[tuple, DataFrame] = {}
+        app = spark.sparkContext.applicationId
+        self._grids = _GRID_CACHE.setdefault((app, folder, "grids"), {})
+        self._facts = _GRID_CACHE.setdefault((app, folder, "facts"), {})
+        self._weights = _GRID_CACHE.setdefault((app, folder, "weights"), {})
 
     @cached_property
     def cards(self) -> DataFrame:

@@ -30,10 +30,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a reused intermediate table once and cut its lineage.
 
-    The rows are written to the session's checkpoint folder (a folder the
-    cluster shares), so later plans read them instead of recomputing them,
-    and a lost executor does not force recomputation from the sources. Use
-    it for tables whose size is bounded by the grid, such as cells, counts
-    per cell and neighbour weights.
+    The rows are written as Parquet below the session's checkpoint folder (a
+    folder the cluster shares) and read back, so later plans read them
+    instead of recomputing them, and a lost executor does not force
+    recomputation from the sources. Use it for tables whose size is bounded
+    by the grid, such as cells, counts per cell and neighbour weights.
     """
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
