@@ -186,12 +186,37 @@ def _weight_parts(weights: DataFrame, wk: list[str]) -> list[DataFrame]:
     return [s0, s1, s2]
 
 
+def _symmetric_parts(values: DataFrame, weights: DataFrame, vk: list[str], wk: list[str]):
+    """Weight totals and degree sums of symmetric weights from one per-cell
+    aggregate: with ``w_ij = w_ji`` a cell's degree is twice its row sum,
+    ``s1 = 2 sum w_ij^2`` and ``s2 = sum_i (2 sum_j w_ij)^2``."""
+    common = [k for k in vk if k in wk]
+    allk = _keys(vk, wk)
+    w = _f("weight")
+    rows = weights.groupBy(*wk, "src").agg(
+        F.sum(w).alias("_out"), F.sum(w * w).alias("_out2"), F.count(F.lit(1)).alias("_pairs")
+    )
+    totals = rows.groupBy(*wk).agg(
+        F.sum("_out").alias("s0"),
+        F.sum("_pairs").alias("pairs"),
+        (2 * F.sum("_out2")).alias("s1"),
+        F.sum(4 * F.col("_out") * F.col("_out")).alias("s2"),
+    )
+    xr = values.select(*vk, F.col("cell_id").alias("src"), _f("value").alias("x")).join(rows, [*common, "src"])
+    r = xr.groupBy(*allk).agg(
+        F.sum(2 * F.col("x") * F.col("_out")).alias("r1"),
+        F.sum(2 * F.col("x") * F.col("x") * F.col("_out")).alias("r2"),
+    )
+    return [totals], r
+
+
 def global_sums(
     values: DataFrame,
     weights: DataFrame,
     groups: DataFrame,
     value_keys: Sequence[str] = (),
     weight_keys: Sequence[str] = (),
+    symmetric: bool = False,
 ) -> DataFrame:
     """Per group: n, moments of the values, weight totals and cross sums.
 
@@ -199,12 +224,19 @@ def global_sums(
     x_j)^2`` follow from the sparse sums: with mean m,
     ``sum_cross = p - m r1 + m^2 s0`` and ``sum_diff2 = r2 - 2 p``. Without
     keys every part is a one-row aggregate and all are computed in one job.
+    With ``symmetric`` the caller asserts ``w_ij = w_ji`` for every pair;
+    the weight totals then need one aggregation by cell instead of a
+    shuffle by unordered pair.
     """
     vk, wk = list(value_keys), list(weight_keys)
     allk = _keys(vk, wk)
     raw = _raw_moments(values, vk)
-    wparts = _weight_parts(weights, wk)
-    p, r = cross_sums(values, weights, vk, wk)
+    if symmetric:
+        wparts, r = _symmetric_parts(values, weights, vk, wk)
+        p, _ = cross_sums(values, weights, vk, wk)
+    else:
+        wparts = _weight_parts(weights, wk)
+        p, r = cross_sums(values, weights, vk, wk)
     if not allk:
         out = combine_rows([groups.select("n"), raw, *wparts, p, r])
     else:
@@ -317,6 +349,7 @@ def global_statistics(
     groups: DataFrame,
     value_keys: Sequence[str] = (),
     weight_keys: Sequence[str] = (),
+    symmetric: bool = False,
 ) -> DataFrame:
     """Moran's I, Geary's C and Getis-Ord G with their randomisation
     variances and z-scores, one row per row of ``groups``.
@@ -328,9 +361,10 @@ def global_statistics(
     ``variance_g``, ``getis_z``. Variances and z-scores are null for fewer
     than four cells or when the variance is not positive; I and C are null
     for constant values or no pairs; G is null when ``m1^2 = m2``.
+    ``symmetric`` asserts ``w_ij = w_ji`` and takes a cheaper plan.
     """
     keys = _keys(value_keys, weight_keys)
-    return _statistics(global_sums(values, weights, groups, value_keys, weight_keys), keys)
+    return _statistics(global_sums(values, weights, groups, value_keys, weight_keys, symmetric), keys)
 
 
 def local_getis_ord(

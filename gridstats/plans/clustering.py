@@ -73,7 +73,7 @@ def clustering_statistics(
     keys = vk + [k for k in wk if k not in vk]
     flagged = pairs.withColumn("kept", F.col("distance_km") <= F.lit(float(max_km)))
     kept = binary(flagged.where("kept"), wk)
-    glob = stats.global_statistics(values, kept, groups, vk, wk)
+    glob = stats.global_statistics(values, kept, groups, vk, wk, symmetric=True)
     pair = stats.morans_i_pairwise(values, flagged, groups, vk, wk).select(*keys, "morans_i_pairwise")
     return stats.attach(glob, pair, keys).select(
         *keys,
@@ -169,7 +169,7 @@ def clustering_report_frame(t: Tables, categories=CATEGORIES, grids=GRIDS) -> Da
     groups = grid_sizes(t, grids).select(
         "grid", F.explode(F.array(*[F.lit(c) for c in categories])).alias("category"), "n"
     )
-    out = stats.global_statistics(values, weights, groups, ["grid", "category"], ["grid"])
+    out = stats.global_statistics(values, weights, groups, ["grid", "category"], ["grid"], symmetric=True)
     return out.select(*REPORT_COLUMNS)
 
 

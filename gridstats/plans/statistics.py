@@ -36,8 +36,9 @@ def _city(spark: SparkSession, folder: str):
 def city_statistics(spark: SparkSession, folder: str, weights: DataFrame | None = None) -> DataFrame:
     """All global statistics of accident counts on the city grid."""
     t, values = _city(spark, folder)
-    w = weights if weights is not None else grid_gap_weights(t, "city")
-    return stats.global_statistics(values, w, grid_size(t.grid("city")))
+    if weights is None:
+        return stats.global_statistics(values, grid_gap_weights(t, "city"), grid_size(t.grid("city")), symmetric=True)
+    return stats.global_statistics(values, weights, grid_size(t.grid("city")))
 
 
 def centre_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +117,7 @@ def morans_by_band(spark: SparkSession, folder: str) -> DataFrame:
     groups = grid_size(t.grid("city")).select(
         F.explode(F.array(*[F.lit(b[0]) for b in wt.DEFAULT_BANDS])).alias("band"), "n"
     )
-    out = stats.global_statistics(values, weights, groups, weight_keys=["band"])
+    out = stats.global_statistics(values, weights, groups, weight_keys=["band"], symmetric=True)
     return out.select("band", "s0", "morans_i", "expected_i", F.col("morans_z").alias("z_score"))
 
 
@@ -124,7 +125,7 @@ def morans_permutation_test(spark: SparkSession, folder: str, permutations: int
     """Pseudo p-value of the city grid's Moran's I from permutations."""
     t, values = _city(spark, folder)
     weights = grid_gap_weights(t, "city")
-    observed = stats.global_statistics(values, weights, grid_size(t.grid("city")))
+    observed = stats.global_statistics(values, weights, grid_size(t.grid("city")), symmetric=True)
     dense = dense_counts(t.grid("city"), values).select("cell_id", F.col("count").alias("value"))
     return stats.permutation_morans(dense, weights, observed, permutations, seed)
 
@@ -156,7 +157,7 @@ def monthly_morans_i(spark: SparkSession, folder: str) -> DataFrame:
     values = city_counts(t, pts, keys=["month"])
     n = grid_size(t.grid("city")).select(F.struct("n")).scalar()["n"]
     groups = pts.select("month").distinct().select("month", n.alias("n"))
-    out = stats.global_statistics(values, grid_gap_weights(t, "city"), groups, value_keys=["month"])
+    out = stats.global_statistics(values, grid_gap_weights(t, "city"), groups, value_keys=["month"], symmetric=True)
     return out.select("month", "points", "morans_i", F.col("morans_z").alias("z_score"))
 
 
@@ -169,5 +170,7 @@ def multi_grid_morans(spark: SparkSession, folder: str) -> DataFrame:
     for g in GRIDS:
         w = grid_touching_weights(t, g).select(F.lit(g).alias("grid"), "src", "dst", "weight")
         weights = w if weights is None else weights.unionByName(w)
-    out = stats.global_statistics(values, weights, grid_sizes(t), value_keys=["grid"], weight_keys=["grid"])
+    out = stats.global_statistics(
+        values, weights, grid_sizes(t), value_keys=["grid"], weight_keys=["grid"], symmetric=True
+    )
     return out.select("grid", "n", "s0", "morans_i", "expected_i", F.col("morans_z").alias("z_score"))

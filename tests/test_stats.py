@@ -149,3 +149,12 @@ def test_permutation_p_value(spark):
     r = stats.permutation_morans(v, w, observed, permutations=199, seed=1).first()
     assert r.permutations == 199 and 0.005 <= r.p_value <= 0.02
     assert not math.isnan(r.morans_i)
+
+
+def test_symmetric_plan_equals_general(spark):
+    w = _weights(spark, 4, 5, queen=True)
+    xs = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, 8, 9, 7, 9, 3, 2, 3, 8, 4]
+    a = stats.global_statistics(_values(spark, xs), w, _size(spark, 20)).first()
+    b = stats.global_statistics(_values(spark, xs), w, _size(spark, 20), symmetric=True).first()
+    for col in ("s0", "s1", "s2", "morans_i", "variance_i", "gearys_c", "variance_c", "getis_g", "variance_g"):
+        assert getattr(b, col) == pytest.approx(getattr(a, col), rel=1e-12)
