@@ -532,3 +532,70 @@ def permutation_morans(
             (F.coalesce("hits", F.lit(0)) + 1).cast("double") / F.lit(float(permutations + 1)),
         ).alias("p_value"),
     )
+
+
+def local_morans(
+    values: DataFrame,
+    weights: DataFrame,
+    targets: DataFrame,
+    sizes: DataFrame,
+    value_keys: Sequence[str] = (),
+) -> DataFrame:
+    """Local Moran's I (Anselin 1995) for each target cell.
+
+    With ``z`` the deviations from the mean over all cells, ``m2 = sum z^2 /
+    n`` and ``b2 = n sum z^4 / (sum z^2)^2``: ``I_i = z_i / m2 * sum_j w_ij
+    z_j``, ``E[I_i] = -W_i / (n - 1)`` with ``W_i = sum_j w_ij``, and under
+    randomisation ``Var[I_i] = W2_i (n - b2) / (n - 1) + (W_i^2 - W2_i)
+    (2 b2 - n) / ((n - 1)(n - 2)) - W_i^2 / (n - 1)^2`` with ``W2_i = sum_j
+    w_ij^2``. ``quadrant`` is ``high-high``, ``low-low``, ``high-low`` or
+    ``low-high`` by the signs of ``z_i`` and its spatial lag. Result: keys,
+    ``cell_id``, ``count``, ``local_i``, ``expected_i``, ``variance_i``,
+    ``z_score``, ``quadrant``; null when the values are constant or the
+    variance is not positive.
+    """
+    vk = list(value_keys)
+    vm = value_moments(values, sizes, vk)
+    xd = values.select(*vk, F.col("cell_id").alias("dst"), _f("value").alias("x_j"))
+    w = weights.select("src", "dst", _f("weight").alias("w"))
+    per_w = w.groupBy("src").agg(F.sum("w").alias("W"), F.sum(F.col("w") * F.col("w")).alias("Q"))
+    per_s = w.join(xd, "dst").groupBy(*vk, "src").agg(F.sum(F.col("w") * F.col("x_j")).alias("S"))
+    t = targets.select(*vk, "cell_id")
+    t = t.join(values.select(*vk, "cell_id", _f("value").alias("x")), [*vk, "cell_id"], "left")
+    t = t.join(per_w.withColumnRenamed("src", "cell_id"), "cell_id", "left")
+    t = t.join(per_s.withColumnRenamed("src", "cell_id"), [*vk, "cell_id"], "left")
+    t = attach(t, vm.select(*vk, "n", "mean", "sum_z2", "sum_z4", "vmin", "vmax"), vk)
+    zero = F.lit(0.0)
+    n = _f("n")
+    x, W, Q, S = (F.coalesce(c, zero) for c in ("x", "W", "Q", "S"))
+    varies = F.col("vmax") > F.col("vmin")
+    m2 = F.col("sum_z2") / n
+    b2 = F.try_divide(n * F.col("sum_z4"), F.col("sum_z2") * F.col("sum_z2"))
+    zi = x - F.col("mean")
+    lag = S - F.col("mean") * W
+    local_i = F.when(varies, F.try_divide(zi, m2) * lag)
+    expected = F.when(F.col("n") >= 2, F.try_divide(-W, n - 1))
+    var_raw = (
+        F.try_divide(Q * (n - b2), n - 1)
+        + F.try_divide((W * W - Q) * (2 * b2 - n), (n - 1) * (n - 2))
+        - F.try_divide(W * W, (n - 1) * (n - 1))
+    )
+    var = F.when(varies & (F.col("n") > 2) & (var_raw > 0), var_raw)
+    quadrant = (
+        F.when(~varies, F.lit(None).cast("string"))
+        .when((zi > 0) & (lag > 0), F.lit("high-high"))
+        .when((zi < 0) & (lag < 0), F.lit("low-low"))
+        .when((zi > 0) & (lag < 0), F.lit("high-low"))
+        .when((zi < 0) & (lag > 0), F.lit("low-high"))
+        .otherwise(F.lit("none"))
+    )
+    return t.select(
+        *vk,
+        "cell_id",
+        x.cast("bigint").alias("count"),
+        local_i.alias("local_i"),
+        expected.alias("expected_i"),
+        var.alias("variance_i"),
+        F.when(var > 0, F.try_divide(local_i - expected, F.sqrt(var))).alias("z_score"),
+        quadrant.alias("quadrant"),
+    )

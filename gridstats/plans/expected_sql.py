@@ -331,6 +331,24 @@ MORANS_SIGNIFICANCE_SQL = CITY_STATS + "SELECT morans_i, kurtosis, variance_i, m
 GEARYS_C_SQL = CITY_STATS + "SELECT gearys_c, variance_c, gearys_z AS z_score FROM st"
 GETIS_ORD_G_SQL = CITY_STATS + "SELECT getis_g AS g, expected_g, variance_g, getis_z AS z_score FROM st"
 GETIS_ORD_LOCAL_SQL = with_(*CITY_VALUES, local_stats("vals", "w")) + "SELECT cell_id, count, gi_z, gi_star_z FROM loc"
+LOCAL_MORANS_I_SQL = with_(*CITY_VALUES, """lm_g AS (SELECT count(*) AS n, CAST(count(*) AS DOUBLE) AS nd, avg(x) AS mean,
+    min(x) AS vmin, max(x) AS vmax FROM vals),
+lm_z AS (SELECT v.cell_id, v.x, v.x - g.mean AS z FROM vals v, lm_g g),
+lm_m AS (SELECT sum(z * z) / (SELECT nd FROM lm_g) AS m2, (SELECT nd FROM lm_g) * sum(z*z*z*z) / (sum(z*z) * sum(z*z)) AS b2
+         FROM lm_z),
+lm_w AS (SELECT e.src, sum(e.w) AS wi, sum(e.w * e.w) AS qi, sum(e.w * z.z) AS lag FROM w e JOIN lm_z z ON z.cell_id = e.dst
+         GROUP BY e.src),
+lm_t AS (SELECT z.cell_id, z.x, z.z, coalesce(a.wi, 0.0) AS wi, coalesce(a.qi, 0.0) AS qi, coalesce(a.lag, 0.0) AS lag,
+           g.n, g.nd, g.vmin, g.vmax, m.m2, m.b2
+         FROM lm_z z LEFT JOIN lm_w a ON a.src = z.cell_id, lm_g g, lm_m m),
+lm AS (SELECT *, CASE WHEN vmax > vmin THEN z / m2 * lag END AS li, -wi / (nd - 1) AS ei,
+    qi * (nd - b2) / (nd - 1) + (wi * wi - qi) * (2 * b2 - nd) / ((nd - 1) * (nd - 2)) - wi * wi / ((nd - 1) * (nd - 1)) AS vr
+  FROM lm_t)""") + """SELECT cell_id, CAST(x AS BIGINT) AS count, li AS local_i, ei AS expected_i,
+  CASE WHEN vmax > vmin AND vr > 0 THEN vr END AS variance_i,
+  CASE WHEN vmax > vmin AND vr > 0 THEN (li - ei) / sqrt(vr) END AS z_score,
+  CASE WHEN NOT vmax > vmin THEN NULL WHEN z > 0 AND lag > 0 THEN 'high-high' WHEN z < 0 AND lag < 0 THEN 'low-low'
+       WHEN z > 0 AND lag < 0 THEN 'high-low' WHEN z < 0 AND lag > 0 THEN 'low-high' ELSE 'none' END AS quadrant
+FROM lm"""
 ROW_STANDARDISED_MORANS_SQL = with_(
     *CITY_VALUES[:-1],
     "k AS (SELECT src, count(*) AS kk FROM nb GROUP BY src)",
@@ -528,6 +546,7 @@ QUERIES = {
     "getis_ord_local": GETIS_ORD_LOCAL_SQL,
     "gearys_c": GEARYS_C_SQL,
     "row_standardised_morans": ROW_STANDARDISED_MORANS_SQL,
+    "local_morans_i": LOCAL_MORANS_I_SQL,
     "hot_spot_map": HOT_SPOT_MAP_SQL,
     "monthly_morans_i": MONTHLY_MORANS_I_SQL,
     "multi_grid_morans": MULTI_GRID_MORANS_SQL,

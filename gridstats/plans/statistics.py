@@ -93,6 +93,14 @@ def getis_ord_local(spark: SparkSession, folder: str) -> DataFrame:
     return stats.local_getis_ord(values, grid_gap_weights(t, "city"), cells.select("cell_id"), grid_size(cells))
 
 
+def local_morans_i(spark: SparkSession, folder: str) -> DataFrame:
+    """Local Moran's I of accident counts for every city cell, with its
+    randomisation z-score and quadrant."""
+    t, values = _city(spark, folder)
+    cells = t.grid("city")
+    return stats.local_morans(values, grid_gap_weights(t, "city"), cells.select("cell_id"), grid_size(cells))
+
+
 def row_standardised_morans(spark: SparkSession, folder: str) -> DataFrame:
     """Moran's I on the city grid with row-standardised weights."""
     t = Tables(spark, folder)

@@ -158,3 +158,27 @@ def test_symmetric_plan_equals_general(spark):
     b = stats.global_statistics(_values(spark, xs), w, _size(spark, 20), symmetric=True).first()
     for col in ("s0", "s1", "s2", "morans_i", "variance_i", "gearys_c", "variance_c", "getis_g", "variance_g"):
         assert getattr(b, col) == pytest.approx(getattr(a, col), rel=1e-12)
+
+
+def test_local_morans_moments_by_enumeration(spark):
+    import itertools
+
+    import numpy as np
+
+    xs = np.array(SPARSE, dtype=float)
+    w_rows = _weights(spark, 3, 3).collect()
+    W = np.zeros((9, 9))
+    for r in w_rows:
+        W[r.src, r.dst] = r.weight
+    perms = np.array(list(itertools.permutations(range(9))))
+    vals = xs[perms]
+    z = vals - vals.mean(axis=1, keepdims=True)
+    m2 = (z * z).mean(axis=1, keepdims=True)
+    local = z / m2 * (z @ W.T)
+    v = _values(spark, SPARSE)
+    got = stats.local_morans(v, _weights(spark, 3, 3), v.select("cell_id"), _size(spark, 9)).orderBy("cell_id").collect()
+    z0 = xs - xs.mean()
+    want = z0 / (z0 * z0).mean() * (W @ z0)
+    assert [r.local_i for r in got] == pytest.approx(list(want), rel=1e-9)
+    assert [r.expected_i for r in got] == pytest.approx(list(local.mean(axis=0)), rel=1e-9, abs=1e-12)
+    assert [r.variance_i for r in got] == pytest.approx(list(local.var(axis=0)), rel=1e-9)
