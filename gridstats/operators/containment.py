@@ -15,6 +15,8 @@ OPEN = "open"
 
 # Largest number of (cell, bucket) rows that is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Salts per bucket when the cell side is too large to broadcast.
+DEFAULT_SALTS = 16
 
 
 def _inside(boundary: str) -> F.Column:
@@ -52,6 +54,7 @@ def points_in_grids(
     grids: Sequence[tuple[str, DataFrame, GridFacts]],
     boundary: str = HALF_OPEN,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Place points in the cells of several grids with one join.
 
@@ -68,8 +71,10 @@ def points_in_grids(
     spans at most four of them. The cell side is broadcast when its size,
     counted from ``facts``, is within ``broadcast_rows``; points are then
     never shuffled and a hot cell costs nothing extra. Beyond it both sides
-    are shuffled on the bucket key and adaptive execution splits skewed
-    buckets.
+    are shuffled on the bucket key plus a salt: each point takes one of
+    ``salts`` values from a hash of its row, and every cell row is repeated
+    once per salt, so the points of one hot bucket (one address may hold a
+    large share of all cards) spread over ``salts`` tasks.
     """
     live = [(name, cells, facts) for name, cells, facts in grids if facts.n > 0]
     if not live:
@@ -89,8 +94,13 @@ def points_in_grids(
                 F.floor(F.col("y") / F.lit(float(bucket[1]))).alias("by"),
             )
         )
-    if sum(f.n for _, _, f in live) * 4 <= broadcast_rows:
+    broadcast = sum(f.n for _, _, f in live) * 4 <= broadcast_rows
+    join_keys = ["_grid", "_bx", "_by"]
+    if broadcast:
         sides = F.broadcast(sides)
+    elif salts > 1:
+        sides = sides.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(int(salts) - 1))))
+        join_keys.append("_salt")
     # A point outside a grid gets a bucket that no cell of the grid has, so
     # the join drops it; no separate filter on the coordinates is needed,
     # which keeps the (pushed down) scan filter short.
@@ -101,7 +111,9 @@ def points_in_grids(
     point_side = point_side.select(
         "*", F.col("_k.g").alias("_grid"), F.col("_k.bx").alias("_bx"), F.col("_k.by").alias("_by")
     ).drop("_k")
-    joined = point_side.join(sides, ["_grid", "_bx", "_by"]).where(_inside(boundary))
+    if "_salt" in join_keys:
+        point_side = point_side.withColumn("_salt", F.pmod(F.xxhash64(*points.columns), F.lit(int(salts))).cast("int"))
+    joined = point_side.join(sides, join_keys).where(_inside(boundary))
     return joined.select(F.col("_grid").alias("grid"), F.col("_cell_id").alias("cell_id"), *points.columns)
 
 

@@ -65,6 +65,20 @@ def test_bucket_size_and_broadcast_do_not_change_result(spark):
     facts = grid_facts(cells)
     shuffled = points_in_grids(pts, [("g", cells, facts)], broadcast_rows=0).drop("grid")
     assert sorted(shuffled.collect()) == base
+    unsalted = points_in_grids(pts, [("g", cells, facts)], broadcast_rows=0, salts=1).drop("grid")
+    assert sorted(unsalted.collect()) == base
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or "_salt" in plan
+
+
+def test_hot_bucket_is_split_by_salt(spark):
+    cells, rows = _cells(spark, _grid(4, 4))
+    # A third of the points share one position, as a hot address would.
+    pts = [(i, 1.5, 0.75) for i in range(300)] + [(1000 + i, 0.1 + 0.0037 * i, 0.1 + 0.0019 * i) for i in range(600)]
+    df = points_in_grids(_points(spark, pts), [("g", cells, grid_facts(cells))], broadcast_rows=0, salts=8)
+    assert sorted((r.cell_id, r.id) for r in df.collect()) == _brute_inside(rows, pts, HALF_OPEN)
+    per_salt = _points(spark, pts).where("x = 1.5").selectExpr("pmod(xxhash64(id, x, y), 8) AS s").distinct().count()
+    assert per_salt == 8
 
 
 @pytest.mark.parametrize(
