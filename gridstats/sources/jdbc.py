@@ -76,3 +76,23 @@ def read_cards_jdbc(spark: SparkSession, url: str, table: str = "cards", **kwarg
 def read_links_jdbc(spark: SparkSession, url: str, table: str, **kwargs) -> DataFrame:
     """A whole category link table ``id, cardid``, split by link id."""
     return read_jdbc(spark, url, table, column="id", **kwargs)
+
+
+def city_sufferer_daily_sql(cards_table: str, sufferers_table: str, city: str) -> str:
+    """The daily series of city cards with sufferers as SQL that a database
+    evaluates, for :func:`read_jdbc` when filtering and grouping should run
+    there: ``count`` (double) and ``day`` per incident day. The city name
+    is matched case-sensitively with ``LIKE``; ``%`` and ``_`` in it are
+    escaped."""
+    pattern = city.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_").replace("'", "''")
+    return (
+        f"SELECT CAST(COUNT(id) AS DOUBLE PRECISION) AS count, CAST(datetime AS DATE) AS day FROM {cards_table} "
+        f"WHERE id IN (SELECT cardid FROM {sufferers_table}) AND addresstext LIKE '%{pattern}%' ESCAPE '\\' "
+        f"GROUP BY CAST(datetime AS DATE)"
+    )
+
+
+def read_city_sufferer_daily(spark: SparkSession, url: str, cards_table: str, sufferers_table: str, city: str, **kwargs):
+    """Read the daily series computed inside the database. The result has
+    one row per day, so a single partition suffices."""
+    return read_jdbc(spark, url, subquery(city_sufferer_daily_sql(cards_table, sufferers_table, city)), **kwargs)

@@ -41,3 +41,12 @@ def read_grid_text(spark: SparkSession, folder: str, grid: str) -> DataFrame:
     except KeyError:
         raise ValueError(f"unknown grid {grid!r}; use one of {sorted(GRID_TABLES)}") from None
     return read_table(spark, folder, table)
+
+
+def register_views(spark: SparkSession, folder: str, names=None) -> list[str]:
+    """Register the folder's tables as temporary views under their names, so
+    that they can be queried with ``spark.sql``. Returns the view names."""
+    names = list(names or ["cards", *CATEGORY_TABLES.values(), "geocodes", *GRID_TABLES.values()])
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    return names

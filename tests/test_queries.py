@@ -49,3 +49,20 @@ def test_permutation_test_on_city_grid(spark, data_dir):
     mi = query("morans_i")(spark, os.path.join(data_dir, "sf0.001")).first().morans_i
     assert row.morans_i == pytest.approx(mi, rel=1e-6)
     assert row.permutations == 999 and 0.001 <= row.p_value <= 1
+
+
+def test_permutation_p_value_near_exact_tail(spark, data_dir):
+    import numpy as np
+
+    folder = os.path.join(data_dir, "sf0.001")
+    row = query("morans_permutation_test")(spark, folder).first()
+    counts = query("cell_counts")(spark, folder).toPandas().sort_values("cell_id")["count"].to_numpy(float)
+    pairs = query("cell_neighbours")(spark, folder).toPandas()
+    w = np.zeros((100, 100))
+    w[pairs.src.to_numpy(), pairs.dst.to_numpy()] = 1.0
+    rng = np.random.default_rng(7)
+    perms = np.array([rng.permutation(counts) for _ in range(20000)])
+    z = perms - counts.mean()
+    stat = 100 / w.sum() * np.einsum("ij,jk,ik->i", z, w, z) / (z * z).sum(axis=1)
+    share = (stat >= row.morans_i - 1e-12).mean()
+    assert abs(row.p_value - (1 + 999 * share) / 1000) <= 0.03

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from gridstats.plans.common import Tables, counts_in, dense_counts
@@ -86,3 +87,37 @@ def test_geocode_files_ingested_once(spark, data_dir, scratch):
     run_available(start_geocode_ingest(spark, landing, points, quarantine, ckpt))
     got = sorted((r.id, r.valid) for r in read_ingested(spark, points, quarantine).collect())
     assert got == [(1, True), (2, False), (3, False), (3, True), (4, True)]
+
+
+def test_hot_spots_match_brute_force(spark, data_dir, scratch):
+    import numpy as np
+    import pandas as pd
+
+    from gridstats.plans.cells import points_in_cells
+    from gridstats.plans.graph import cell_neighbours
+    from gridstats.streaming.hot_spots import streaming_hot_spots
+
+    folder = os.path.join(data_dir, "sf0.001")
+    got = streaming_hot_spots(spark, folder).toPandas()
+    assert len(got) > 0
+    placed = points_in_cells(spark, folder).toPandas()
+    entered = spark.read.parquet(f"{folder}/cards.parquet").select("id", "createddatetime").toPandas()
+    placed = placed.merge(entered, on="id")
+    pairs = cell_neighbours(spark, folder).toPandas()
+    n = 100
+    w = np.zeros((n, n))
+    w[pairs.src.to_numpy(), pairs.dst.to_numpy()] = 1.0
+    last = entered.createddatetime.max() - pd.Timedelta(hours=1)
+    for start, grp in got.groupby("window_start"):
+        end = start + pd.Timedelta(days=7)
+        assert end <= last
+        inside = placed[(placed.createddatetime >= start) & (placed.createddatetime < end)]
+        x = np.bincount(inside.cell_id.to_numpy(), minlength=n).astype(float)
+        ws, s = w.sum(axis=1) + 1, w @ x + x
+        sigma = np.sqrt(((x - x.mean()) ** 2).mean())
+        den = sigma * np.sqrt((n * ws - ws * ws) / (n - 1))
+        z = (s - x.mean() * ws) / den
+        for row in grp.itertuples():
+            assert row.count == x[row.cell_id]
+            assert row.gi_star_z == pytest.approx(z[row.cell_id], rel=1e-9, abs=1e-9)
+            assert row.count > 0 or w[row.cell_id] @ x > 0
