@@ -467,19 +467,30 @@ HAVERSINE_CLUSTERING_SQL = with_(
 ) + """SELECT st.n, st.points, st.s0, st.morans_i, st.expected_i, st.variance_i, st.morans_z AS z_score,
   CASE WHEN s.den <> 0 AND c.c_pairs > 0 THEN CAST(st.n AS DOUBLE) / c.c_pairs * s.num / s.den END AS morans_i_pairwise
 FROM st LEFT JOIN pw_c c ON TRUE LEFT JOIN pw_s s ON TRUE"""
-CLUSTERING_REPORT_SQL = with_(
-    PARSED, *[cells(g) for g in GRID_TABLES], CAT_POINTS, CATEGORY_NAMES,
-    *_grid_values("catp", GRID_TABLES, "category, ", "category, "),
-    "vals AS (SELECT k.grid, g.category, k.cell_id, CAST(coalesce(n.cnt, 0) AS DOUBLE) AS x FROM call k CROSS JOIN cats g "
-    "LEFT JOIN gcnt n ON n.grid = k.grid AND n.cell_id = k.cell_id AND n.category = g.category)",
-    *[touching(g, f"t_{g}") for g in GRID_TABLES],
-    "w AS (SELECT x.*, g.category FROM (" + " UNION ALL ".join(
-        f"SELECT '{g}' AS grid, src, dst, weight AS w FROM t_{g}" for g in GRID_TABLES
-    ) + ") x CROSS JOIN cats g)",
-    stats("vals", "w", ["grid", "category"]),
-) + (
-    "SELECT category, grid, n, points, s0, morans_i, morans_z, gearys_c, gearys_z, getis_g, getis_z FROM st"
-)
+def _report_sql() -> str:
+    ctes = [
+        PARSED,
+        *[cells(g) for g in GRID_TABLES],
+        CAT_POINTS,
+        *_grid_values("catp", GRID_TABLES, "category, ", "category, "),
+        *[touching(g, f"t_{g}") for g in GRID_TABLES],
+        "w AS (" + " UNION ALL ".join(f"SELECT '{g}' AS grid, src, dst, weight AS w FROM t_{g}" for g in GRID_TABLES) + ")",
+    ]
+    selects = []
+    for c, _ in CATS:
+        ctes.append(
+            f"vals_{c} AS (SELECT k.grid, k.cell_id, CAST(coalesce(n.cnt, 0) AS DOUBLE) AS x FROM call k "
+            f"LEFT JOIN gcnt n ON n.grid = k.grid AND n.cell_id = k.cell_id AND n.category = '{c}')"
+        )
+        ctes.append(stats(f"vals_{c}", "w", ["grid"], name=f"st_{c}"))
+        selects.append(
+            f"SELECT '{c}' AS category, grid, n, points, s0, morans_i, morans_z, gearys_c, gearys_z, getis_g, getis_z "
+            f"FROM st_{c}"
+        )
+    return with_(*ctes) + "\nUNION ALL\n".join(selects)
+
+
+CLUSTERING_REPORT_SQL = _report_sql()
 GEOCODE_QUALITY_REPORT_SQL = with_(
     PARSED, cells("city"), placed("pts", "city", "pc"),
     "links AS (" + " UNION ALL ".join(f"SELECT '{c}' AS category, cardid FROM {t}" for c, t in CATS) + ")",

@@ -9,8 +9,8 @@ from queries import ORDERED, query
 
 from gridstats.plans.expected_sql import QUERIES
 
-# DuckDB needs minutes for these on the fine grid; they run on the smallest tables only.
-HEAVY = {"clustering_report", "incident_clustering"}
+# DuckDB needs long for this one on the fine grid; it runs on the smallest tables only.
+HEAVY = {"incident_clustering"}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
