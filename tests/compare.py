@@ -39,6 +39,8 @@ def run_sql(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(e) for e in v)
     try:
         if pd.isna(v):
             return None
@@ -77,6 +79,14 @@ def _key(row):
     return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v)) for v in row)
 
 
+def _close_any(a, b, rel):
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b) and all(
+            _close(x, y, rel) for x, y in zip(a, b)
+        )
+    return _close(a, b, rel)
+
+
 def _close(a, b, rel=1e-6, abs_tol=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
@@ -100,4 +110,4 @@ def assert_same(spark_df: pd.DataFrame, sql_df: pd.DataFrame, ordered: bool = Fa
         a, b = sorted(a, key=_key), sorted(b, key=_key)
     for i, (ra, rb) in enumerate(zip(a, b)):
         for c, va, vb in zip(cols, ra, rb):
-            assert _close(va, vb, rel), f"row {i} column {c}: spark {va!r} vs sql {vb!r}\n{ra}\n{rb}"
+            assert _close_any(va, vb, rel), f"row {i} column {c}: spark {va!r} vs sql {vb!r}\n{ra}\n{rb}"
