@@ -31,6 +31,7 @@ def box_join(
     right_box: tuple[Column, Column, Column, Column],
     bucket: tuple[float, float],
     broadcast_right: bool,
+    partitions: int | None = None,
 ) -> DataFrame:
     """All pairs of a left and a right row whose closed boxes intersect.
 
@@ -39,7 +40,14 @@ def box_join(
     boxes share several buckets is kept only in the first of them, the
     bucket at the greater of the two starting buckets on each axis, so each
     pair appears once. Column names of the two sides must differ.
+
+    A small table of cells can yield many pairs, so the left side is first
+    spread over ``partitions`` tasks (default: the shuffle partitions) by
+    its first column; the pairs are then generated in parallel.
     """
+    if partitions is None:
+        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    left = left.repartition(partitions, left.columns[0])
     bx, by = F.lit(float(bucket[0])), F.lit(float(bucket[1]))
 
     def explode(df, box, tag):
