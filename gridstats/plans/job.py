@@ -2,7 +2,7 @@
 
 Example::
 
-    spark-submit -m gridstats.plans.job \\
+    python -m gridstats.plans.job \\
         --cards jdbc:postgresql://db/calls --cards-table cards \\
         --links-table card_accidents --geocodes /data/geocodes.csv \\
         --grid city=/data/cells_city.csv --grid fine=/data/cells_fine.csv \\
