@@ -163,3 +163,21 @@ def test_centre_pairs_within_match_brute_force(spark):
                 want.add((a[0], b[0]))
     got = {(r.src, r.dst) for r in centre_pairs_within(cells, 12.0).collect()}
     assert got == want
+
+
+def test_gap_neighbours_without_broadcast(spark):
+    rnd = random.Random(13)
+    rects = []
+    for _ in range(50):
+        a, c = rnd.uniform(-3, 3), rnd.uniform(-3, 3)
+        rects.append((a, a + rnd.uniform(0.05, 0.8), c, c + rnd.uniform(0.05, 0.8)))
+    cells, rows = _cells(spark, rects)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = gap_neighbours(cells, radius=0.4, tolerance=0.0, broadcast_rows=0)
+        assert sorted((r.src, r.dst) for r in df.collect()) == _brute_gap(rows, 0.4)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "NestedLoopJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
