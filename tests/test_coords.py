@@ -76,3 +76,16 @@ def test_parse_matches_column_sql_for_odd_table(spark, data_dir):
         pytest.skip("no odd tables")
     got = parse_geocodes(spark.read.parquet(f"{folder}/geocodes.parquet")).toPandas()
     assert_same(got, run_sql(folder, PARSE_COORDINATES_SQL))
+
+
+def test_ingest_writes_points_and_quarantine(spark, scratch):
+    from gridstats.plans.ingest import ingest_geocodes
+
+    # Geocoder rows are made up for the test.
+    rows = [(1, "a", None, "49.1", "55.8"), (2, "b", None, "0,5", "55.8"), (3, "c", None, None, None), (1, "a", None, "49.1", "55.8")]
+    g = spark.createDataFrame(rows, "id long, address string, translated_address string, longitude string, latitude string")
+    points, quarantine = f"{scratch}/points", f"{scratch}/quarantine"
+    out = ingest_geocodes(spark, g, points, quarantine)
+    assert sorted((r.id, r.valid) for r in out.collect()) == [(1, True), (1, True), (2, False), (3, False)]
+    assert sorted(r.id for r in spark.read.parquet(points).collect()) == [1, 1]
+    assert sorted(r.id for r in spark.read.parquet(quarantine).collect()) == [2, 3]

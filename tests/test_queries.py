@@ -66,3 +66,11 @@ def test_permutation_p_value_near_exact_tail(spark, data_dir):
     stat = 100 / w.sum() * np.einsum("ij,jk,ik->i", z, w, z) / (z * z).sum(axis=1)
     share = (stat >= row.morans_i - 1e-12).mean()
     assert abs(row.p_value - (1 + 999 * share) / 1000) <= 0.03
+
+
+def test_report_rerun_replaces_output(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    first = query("clustering_report")(spark, folder).count()
+    second = query("clustering_report")(spark, folder)
+    assert first == second.count() == 9
+    assert sorted(r.grid for r in second.select("grid").distinct().collect()) == ["city", "fine", "region"]
