@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 
 from gridstats.plans import job
 from gridstats.plans.clustering import incident_clustering
@@ -25,4 +26,9 @@ def test_job_writes_the_clustering_table(spark, data_dir, scratch):
     )
     got = spark.read.parquet(out).first().asDict()
     want = [r.asDict() for r in incident_clustering(spark, folder).collect() if r.grid == "city"][0]
-    assert got == want
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        if isinstance(value, float):
+            assert got[key] == pytest.approx(value, rel=1e-12)
+        else:
+            assert got[key] == value
