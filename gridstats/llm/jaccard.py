@@ -16,6 +16,14 @@ from gridstats.session import materialize
 
 #: Parts of the hash range in which a set's n-grams are counted for the suffix filter.
 PARTS = 16
+#: Rows whose sets a task holds at once.
+ROWS = 256
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
 
 
 def gram_set(text: str | None, n: int) -> np.ndarray:
@@ -77,7 +85,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             nodes, sizes, counted = [], [], []
             for t in batch.column("text"):
                 grams = gram_set(t.as_py(), n)
@@ -100,14 +108,16 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     left = nodes.join(own, "node", "left").where(F.coalesce("own", F.lit(0)) < _prefix(F.col("size"), percent))
     left = materialize(left.where("id is not null").select("node", "id", "size"))
 
-    @F.pandas_udf("node long, grams array<long>")
-    def set_of(texts: pd.Series) -> pd.DataFrame:
-        sets = [gram_set(t, n) for t in texts]
-        return pd.DataFrame({"node": pd.array([node_of(s) for s in sets], "Int64"), "grams": sets})
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = [gram_set(t.as_py(), n) for t in batch.column("text")]
+            # A repeated key may stand for other texts too.
+            found = [(node, s) for node, s in zip(batch.column("node").to_pylist(), sets) if node_of(s) == node]
+            columns = [pa.array([x for x, _ in found], pa.int64()), pa.array([len(s) for _, s in found], pa.int32()), pa.array([s for _, s in found], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "grams"])
 
-    # A repeated key may stand for other texts too, hence the second look at the node.
-    texts = rows.join(left, "id").select("node", "size", set_of("text").alias("set")).where("node = set.node")
-    texts = materialize(texts.select("node", "size", "set.grams").dropDuplicates(["node"]))
+    texts = rows.join(left, "id").select("node", "text").mapInArrow(whole_sets, "node long, size int, grams array<long>")
+    texts = materialize(texts.dropDuplicates(["node"]))
     groups = linked_groups(_prefix_entries(texts, percent), _may_link(percent), lambda pairs: _verified(pairs, texts, percent))
 
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
