@@ -65,7 +65,8 @@ def linked_groups(entries: DataFrame, may_link: Callable[[str, str], Column], ve
         joined = x.alias("x").join(y.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & differ & may_link("x", "y"))
         return joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
-    links = materialize(verify(candidates(entries, leaders, F.col("x.node") != F.col("y.node"))))
+    first = materialize(candidates(entries, leaders, F.col("x.node") != F.col("y.node")))
+    links = materialize(verify(first))
     found = materialize(connected_components(links))
     named = entries.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named)
@@ -74,5 +75,5 @@ def linked_groups(entries: DataFrame, may_link: Callable[[str, str], Column], ve
     mixed = materialize(mixed.where("k > 1").drop("k"))
     open_buckets = materialize(named.join(mixed, "bucket"))
     others = open_buckets.where("component <> main")
-    more = verify(candidates(open_buckets, others, F.col("x.component") != F.col("y.component")))
+    more = verify(materialize(candidates(open_buckets, others, F.col("x.component") != F.col("y.component"))))
     return connected_components(links.unionByName(more))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from gridstats.llm.components import linked_groups
 from gridstats.session import materialize
 
-#: Parts of the hash range in which a set's n-grams are counted for the suffix filter.
-PARTS = 16
+#: Longs in the sketch of a set for the suffix filter.
+SKETCH = 4
 #: Rows whose sets a task holds at once.
 ROWS = 256
 
@@ -48,6 +47,16 @@ def node_of(grams: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63 if len(grams) else None
 
 
+def sketch_of(grams: np.ndarray) -> np.ndarray:
+    """Per bit, whether an odd number of n-grams hash to it.
+
+    An n-gram in only one of two sets flips one bit between their sketches,
+    so sets differ in at least as many n-grams as sketches in bits.
+    """
+    odd = np.bincount(grams & (64 * SKETCH - 1), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _prefix(size: Column, percent: int) -> Column:
     """How many of a set's rarest n-grams hold one that every partner shares."""
     return size - F.ceil(size * percent / F.lit(100.0)).cast("int") + 1
@@ -72,7 +81,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     3. The others order their n-grams rarest first. Linked sets share one in
        the rarest few (prefix filter), which is what they are joined on, and
        sizes (length filter), what can follow a shared one (positional
-       filter) and counts by hash range (suffix filter) rule out most pairs.
+       filter) and sketches of what differs (suffix filter) rule out most pairs.
     4. Each remaining pair is compared once on its whole texts.
 
     Null and empty texts have no n-grams and no links. Rows that repeat a key
@@ -114,10 +123,13 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             # A repeated key may stand for other texts too.
             found = [(node, s) for node, s in zip(batch.column("node").to_pylist(), sets) if node_of(s) == node]
             columns = [pa.array([x for x, _ in found], pa.int64()), pa.array([len(s) for _, s in found], pa.int32()), pa.array([s for _, s in found], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "grams"])
+            sketches = np.array([sketch_of(s) for _, s in found], np.int64).reshape(-1, SKETCH)
+            columns += [pa.array(sketches[:, i]) for i in range(SKETCH)]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "grams", *bits])
 
-    texts = rows.join(left, "id").select("node", "text").mapInArrow(whole_sets, "node long, size int, grams array<long>")
-    texts = materialize(texts.dropDuplicates(["node"]))
+    bits = [f"bits{i}" for i in range(SKETCH)]
+    kinds = "node long, size int, grams array<long>, " + ", ".join(f"{b} long" for b in bits)
+    texts = materialize(rows.join(left, "id").select("node", "text").mapInArrow(whole_sets, kinds))
     groups = linked_groups(_prefix_entries(texts, percent), _may_link(percent), lambda pairs: _verified(pairs, texts, percent))
 
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -146,43 +158,33 @@ def without_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
 
 
 def _prefix_entries(texts: DataFrame, percent: int) -> DataFrame:
-    """``bucket, node, size, place, parts``: the prefix n-grams that several sets share."""
-    grams = texts.select("node", "size", F.explode("grams").alias("gram"))
+    """``bucket, node, size, place`` and the sketch: the prefix n-grams that several sets share."""
+    about = ["node", "size", *[c for c in texts.columns if c.startswith("bits")]]
+    grams = texts.select("node", F.explode("grams").alias("gram"))
     shared = materialize(grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1"))
-    ranked = grams.join(shared, "gram").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("shared"))
+    ranked = grams.join(shared, "gram").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("df", "gram"))).alias("shared"))
+    ranked = ranked.join(texts.select(*about), "node")
     # N-grams of no other set come first and join nothing, so the shared ones start after them.
     ranked = ranked.withColumn("alone", F.col("size") - F.size("shared"))
     prefix = F.slice("shared", F.lit(1), F.greatest(F.lit(0), _prefix(F.col("size"), percent) - F.col("alone")))
-    entries = ranked.select("node", "size", "alone", F.posexplode(prefix).alias("at", "g"))
-    return entries.select(F.col("g.gram").alias("bucket"), "node", "size", (F.col("alone") + F.col("at")).alias("place"))
+    entries = ranked.select(*about, "alone", F.posexplode(prefix).alias("at", "g"))
+    return entries.select(F.col("g.gram").alias("bucket"), *about, (F.col("alone") + F.col("at")).alias("place"))
 
 
 def _may_link(percent: int):
     def test(x: str, y: str) -> Column:
         nx, ny = F.col(f"{x}.size"), F.col(f"{y}.size")
         after = F.least(nx - F.col(f"{x}.place"), ny - F.col(f"{y}.place"))
-        return (F.least(nx, ny) * 100 >= F.greatest(nx, ny) * percent) & _enough(after, nx, ny, percent)
+        apart = sum((F.bit_count(F.col(f"{x}.bits{i}").bitwiseXOR(F.col(f"{y}.bits{i}"))) for i in range(SKETCH)), F.lit(0))
+        lengths = F.least(nx, ny) * 100 >= F.greatest(nx, ny) * percent
+        return lengths & _enough(after, nx, ny, percent) & _enough((nx + ny - apart) / 2, nx, ny, percent)
 
     return test
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, each compared once."""
-
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        cuts = np.linspace(-(2.0**63), 2.0**63, PARTS + 1)[1:-1].astype(np.int64)
-
-        def one(x: np.ndarray, y: np.ndarray) -> bool:
-            parts = [np.diff(np.searchsorted(s, cuts), prepend=0, append=len(s)) for s in (x, y)]
-            apart = int(np.abs(parts[0] - parts[1]).sum())
-            if (len(x) + len(y) - apart) // 2 * (100 + percent) < (len(x) + len(y)) * percent:
-                return False
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            return shared * (100 + percent) >= (len(x) + len(y)) * percent
-
-        return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=bool)
-
     a = texts.select(F.col("node").alias("a"), F.col("grams").alias("x"))
     b = texts.select(F.col("node").alias("b"), F.col("grams").alias("y"))
-    return pairs.join(a, "a").join(b, "b").where(similar("x", "y")).select("a", "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    return pairs.join(a, "a").join(b, "b").where(_enough(shared, F.size("x"), F.size("y"), percent)).select("a", "b")
