@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -24,6 +25,8 @@ from gridstats.session import fresh_path
 
 #: Rounds of the permutation. Token ids are written as unsigned 16-bit numbers.
 ROUNDS, TOKEN = 4, np.dtype("<u2")
+#: Compression level of what is kept or sent before the final files.
+LEVEL = 6
 
 _DOCS = pa.list_(pa.struct([("id", pa.int64()), ("start", pa.int32()), ("n_tokens", pa.int32())]))
 _PACKED = pa.schema([("part", pa.int32()), ("place", pa.int64()), ("tokens", pa.binary()), ("docs", _DOCS)])
@@ -95,6 +98,7 @@ def _write_shards(ordered: DataFrame, path: str, stride: int, per_shard: int) ->
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = out = shard = None
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             slots = batch.column("slot").to_pylist()
             if slots and out is None:
@@ -104,7 +108,7 @@ def _write_shards(ordered: DataFrame, path: str, stride: int, per_shard: int) ->
                 out = store.open_output_stream(partial)
             sums = []
             for record in batch.column("tokens"):
-                data = record.as_py()
+                data = expand(record.as_py())
                 out.write(data)
                 sums.append(zlib.crc32(data))
             offsets = [s % per_shard * stride for s in slots]
@@ -148,7 +152,7 @@ def write_training_order(
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("text <> ''")
     packed_path = fresh_path(spark, "sequences")
-    _pack(rows, encoder, end_token, length).write.option("compression", "zstd").parquet(packed_path)
+    _pack(rows, encoder, end_token, length).write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": LEVEL}).parquet(packed_path)
     packed = spark.read.parquet(packed_path)
 
     before = Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -156,13 +160,15 @@ def write_training_order(
     starts = sizes.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     total = packed.count()
 
-    @F.pandas_udf("long")
-    def slot(index: pd.Series) -> pd.Series:
-        return pd.Series(permuted(index.to_numpy(np.int64), total, seed))
+    # Tokens are compressed for the shuffle only.
+    @F.pandas_udf("slot long, tokens binary")
+    def place(index: pd.Series, tokens: pd.Series) -> pd.DataFrame:
+        compress = zstandard.ZstdCompressor(level=LEVEL).compress
+        return pd.DataFrame({"slot": permuted(index.to_numpy(np.int64), total, seed), "tokens": tokens.map(compress)})
 
     # One row per input partition is broadcast.
     placed = packed.join(F.broadcast(starts), F.col("part") == F.col("_part"))
-    placed = placed.select(slot(F.col("_start") + F.col("place")).alias("slot"), "tokens", "docs")
+    placed = placed.select(place(F.col("_start") + F.col("place"), F.col("tokens")).alias("at"), "docs").select("at.*", "docs")
     shards = max(1, -(-total // per_shard))
     ordered = placed.repartitionById(shards, F.floor(F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot")
     fs_made, root = fs.FileSystem.from_uri(path)
