@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +27,11 @@ def with_ordered_index(df: DataFrame, order_by: Sequence[str], name: str, partit
     first = cols[0]
     probs = [i / partitions for i in range(1, partitions)]
     bounds = sorted({b for b in df.approxQuantile(first, probs, 0.001) if b is not None}) if probs else []
-    part = F.lit(0)
-    for b in bounds:
-        part = part + F.when(F.col(first) > F.lit(b), 1).otherwise(0)
-    parts = df.withColumn("_part", part)
+    if bounds:
+        splits = [float("-inf"), *map(float, bounds), float("inf")]
+        parts = Bucketizer(splits=splits, inputCol=first, outputCol="_part").transform(df)
+    else:
+        parts = df.withColumn("_part", F.lit(0.0))
     local = parts.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)) - 1)
     sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -148,32 +148,51 @@ def value_moments(values: DataFrame, sizes: DataFrame, value_keys: Sequence[str]
     return _derive_moments(base)
 
 
+def _centred(values: DataFrame, vk: list[str]) -> DataFrame:
+    """``<value keys>, cell_id, x, q``: each value and its distance from the
+    mean of the group's value rows."""
+    pivot = values.groupBy(*vk).agg(F.avg(_f("value")).alias("_c"))
+    x = attach(values.select(*vk, "cell_id", _f("value").alias("x")), pivot, vk)
+    return x.select(*vk, "cell_id", "x", (F.col("x") - F.col("_c")).alias("q"))
+
+
+def _cell_sums(x: DataFrame, degree: DataFrame, allk: list[str], on: list[str]) -> DataFrame:
+    """Sums over cells with a value: of ``d``, ``q d`` and ``x^2 d`` for their degrees ``d``."""
+    d = F.col("degree")
+    return x.join(degree, on).groupBy(*allk).agg(
+        F.sum(d).alias("dp"), F.sum(F.col("q") * d).alias("r1"), F.sum(F.col("x") * F.col("x") * d).alias("r2")
+    )
+
+
 def cross_sums(
     values: DataFrame, weights: DataFrame, value_keys: Sequence[str] = (), weight_keys: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Per group of all keys: ``p = sum w_ij x_i x_j`` over pairs whose two
-    cells have values, and ``r1 = sum_i x_i d_i``, ``r2 = sum_i x_i^2 d_i``,
-    where ``d_i`` is the sum of cell ``i``'s outgoing and incoming weights.
+) -> DataFrame:
+    """Per group of all keys, sums over pairs whose two cells have values.
 
-    These are sparse: cells without a value row add nothing to them.
+    With ``q`` a value's distance from the mean of the value rows: ``p = sum
+    w x_i x_j``, ``wp = sum w``, ``q1 = sum w (q_i + q_j)``, ``q2 = sum w q_i
+    q_j``, ``qd = sum w (q_i - q_j)^2`` and ``p2 = sum w (x_i^2 + x_j^2)``, in
+    one pass over the pairs. Values are centred before they are multiplied,
+    so a large common offset costs no digits.
     """
     vk, wk = list(value_keys), list(weight_keys)
     common = [k for k in vk if k in wk]
     only_v = [k for k in vk if k not in wk]
-    allk = _keys(vk, wk)
-    xs = values.select(*vk, F.col("cell_id").alias("src"), _f("value").alias("x_i"))
-    xd = values.select(*vk, F.col("cell_id").alias("dst"), _f("value").alias("x_j"))
+    x = _centred(values, vk)
+    xs = x.select(*vk, F.col("cell_id").alias("src"), F.col("x").alias("x_i"), F.col("q").alias("q_i"))
+    xd = x.select(*vk, F.col("cell_id").alias("dst"), F.col("x").alias("x_j"), F.col("q").alias("q_j"))
     pairs = weights.select(*wk, "src", "dst", _f("weight").alias("w")).join(xs, [*common, "src"]).join(
         xd, [*common, *only_v, "dst"]
     )
-    p = pairs.groupBy(*allk).agg(F.sum(F.col("w") * F.col("x_i") * F.col("x_j")).alias("p"))
-    deg = degrees(weights, wk)
-    xr = values.select(*vk, "cell_id", _f("value").alias("x")).join(deg, [*common, "cell_id"])
-    r = xr.groupBy(*allk).agg(
-        F.sum(F.col("x") * F.col("degree")).alias("r1"),
-        F.sum(F.col("x") * F.col("x") * F.col("degree")).alias("r2"),
+    w, xi, xj, qi, qj = (F.col(c) for c in ("w", "x_i", "x_j", "q_i", "q_j"))
+    return pairs.groupBy(*_keys(vk, wk)).agg(
+        F.sum(w * xi * xj).alias("p"),
+        F.sum(w).alias("wp"),
+        F.sum(w * (qi + qj)).alias("q1"),
+        F.sum(w * qi * qj).alias("q2"),
+        F.sum(w * (qi - qj) * (qi - qj)).alias("qd"),
+        F.sum(w * (xi * xi + xj * xj)).alias("p2"),
     )
-    return p, r
 
 
 def _weight_parts(weights: DataFrame, wk: list[str]) -> list[DataFrame]:
@@ -202,11 +221,8 @@ def _symmetric_parts(values: DataFrame, weights: DataFrame, vk: list[str], wk: l
         (2 * F.sum("_out2")).alias("s1"),
         F.sum(4 * F.col("_out") * F.col("_out")).alias("s2"),
     )
-    xr = values.select(*vk, F.col("cell_id").alias("src"), _f("value").alias("x")).join(rows, [*common, "src"])
-    r = xr.groupBy(*allk).agg(
-        F.sum(2 * F.col("x") * F.col("_out")).alias("r1"),
-        F.sum(2 * F.col("x") * F.col("x") * F.col("_out")).alias("r2"),
-    )
+    degree = rows.select(*wk, F.col("src").alias("cell_id"), (2 * F.col("_out")).alias("degree"))
+    r = _cell_sums(_centred(values, vk), degree, allk, [*common, "cell_id"])
     return [totals], r
 
 
@@ -233,10 +249,11 @@ def global_sums(
     raw = _raw_moments(values, vk)
     if symmetric:
         wparts, r = _symmetric_parts(values, weights, vk, wk)
-        p, _ = cross_sums(values, weights, vk, wk)
     else:
         wparts = _weight_parts(weights, wk)
-        p, r = cross_sums(values, weights, vk, wk)
+        common = [k for k in vk if k in wk]
+        r = _cell_sums(_centred(values, vk), degrees(weights, wk), allk, [*common, "cell_id"])
+    p = cross_sums(values, weights, vk, wk)
     if not allk:
         out = combine_rows([groups.select("n"), raw, *wparts, p, r])
     else:
@@ -249,8 +266,15 @@ def global_sums(
     out = _derive_moments(out)
     zero = F.lit(0.0)
     s0 = F.coalesce("s0", zero)
-    pp, r1, r2 = F.coalesce("p", zero), F.coalesce("r1", zero), F.coalesce("r2", zero)
+    pp, wp, q1, q2, qd, p2, dp, r1, r2 = (F.coalesce(c, zero) for c in ("p", "wp", "q1", "q2", "qd", "p2", "dp", "r1", "r2"))
     m = F.col("mean")
+    # From the mean of the value rows to the mean over all cells.
+    e = F.coalesce(F.try_divide("m1", _f("present")), zero) - m
+    some_absent = F.col("present") < F.col("n")
+    # Pairs with one or no value row: there z is -m.
+    one = -m * (r1 + e * dp - q1 - 2 * e * wp)
+    none = m * m * (s0 - dp + wp)
+    cross = q2 + e * q1 + e * e * wp + F.when(some_absent, one + none).otherwise(zero)
     return out.select(
         *allk,
         "n",
@@ -268,8 +292,8 @@ def global_sums(
         F.coalesce("pairs", F.lit(0)).alias("pairs"),
         F.coalesce("s1", zero).alias("s1"),
         F.coalesce("s2", zero).alias("s2"),
-        (pp - m * r1 + m * m * s0).alias("sum_cross"),
-        (r2 - 2 * pp).alias("sum_diff2"),
+        cross.alias("sum_cross"),
+        (qd + F.when(some_absent, r2 - p2).otherwise(zero)).alias("sum_diff2"),
         pp.alias("sum_xx"),
     )
 

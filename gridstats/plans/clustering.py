@@ -90,7 +90,7 @@ def clustering_statistics(
 
 def incident_clustering_frames(
     cards: DataFrame,
-    links: DataFrame,
+    links: DataFrame | None,
     geocodes: DataFrame,
     grids: Mapping[str, DataFrame],
     radius: float = SEARCH_RADIUS,
@@ -100,12 +100,17 @@ def incident_clustering_frames(
     """The whole job on tables: one row of clustering statistics per grid.
 
     ``cards`` and ``links`` are a card table and one category's link table;
+    without links all cards count, whatever their category;
     ``geocodes`` is raw geocoder output; ``grids`` maps names to ingested
     cells. Points go to every grid in one join; neighbours are gap-rule
     pairs within ``radius`` degrees; the weights keep pairs whose centre
     distance by ``metric`` is at most ``max_km``.
     """
-    points = category_points(cards, links, parse_geocodes(geocodes), attributes=[]).select("id", "x", "y")
+    located = parse_geocodes(geocodes)
+    if links is None:
+        points = cards.select("id").join(located, "id")
+    else:
+        points = category_points(cards, links, located, attributes=[]).select("id", "x", "y")
     layers = [(name, cells, grid_facts(cells)) for name, cells in grids.items()]
     values = counts_in(points, layers)
     pairs = None
@@ -138,6 +143,15 @@ def incident_clustering(spark: SparkSession, folder: str) -> DataFrame:
     return read_written(spark, path, ["grid", *CLUSTERING_COLUMNS])
 
 
+def all_cards_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Clustering of all geocoded cards, in any category or none, on the
+    region, city and fine grids within 5 km, written as a table and read back."""
+    t = Tables(spark, folder)
+    path = fresh_path(spark, "all_cards_clustering")
+    write_table(incident_clustering_frames(t.cards, None, t.geocodes, {g: t.grid(g) for g in GRIDS}), path)
+    return read_written(spark, path, ["grid", *CLUSTERING_COLUMNS])
+
+
 def clustering_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """The city clustering job within 5 km for accidents, offences and sufferers."""
     t = Tables(spark, folder)
@@ -179,10 +193,12 @@ def write_clustering_report(report: DataFrame, path: str) -> None:
 
 
 def clustering_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the clustering report of the folder's tables and read it back."""
-    path = _stable_path(spark, "clustering_report", folder)
-    write_clustering_report(clustering_report_frame(Tables(spark, folder)), path)
-    return read_written(spark, path, REPORT_COLUMNS)
+    """Write the clustering report of the folder's tables, replacing the last
+    one, and return its rows. They are a copy of their own, so a later run
+    leaves them readable."""
+    report = materialize(clustering_report_frame(Tables(spark, folder)))
+    write_clustering_report(report, _stable_path(spark, "clustering_report", folder))
+    return report.select(*REPORT_COLUMNS)
 
 
 def geocode_quality_report(spark: SparkSession, folder: str) -> DataFrame:

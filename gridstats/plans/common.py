@@ -24,9 +24,9 @@ CATEGORIES = ("accidents", "criminals", "sufferers")
 
 
 # Ingested grids, their facts and their neighbour weights, per Spark
-# application and folder. Grids are fixed inputs that do not grow with the
-# incident data, so each is ingested once per application and the written
-# table is reused by every later analysis.
+# application and content of the grid. Grids do not grow with the incident
+# data, so each is ingested once and later analyses reuse the written table;
+# a changed grid file has other content and is ingested anew.
 _GRID_CACHE: dict[tuple, object] = {}
 
 
@@ -36,10 +36,18 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        app = spark.sparkContext.applicationId
-        self._grids = _GRID_CACHE.setdefault((app, folder, "grids"), {})
-        self._facts = _GRID_CACHE.setdefault((app, folder, "facts"), {})
-        self._weights = _GRID_CACHE.setdefault((app, folder, "weights"), {})
+        self._contents: dict[str, tuple] = {}
+
+    def _cached(self, name: str, what: tuple, make):
+        """``make()``, or what it returned for the same grid content before."""
+        if name not in self._contents:
+            text = tables.read_grid_text(self.spark, self.folder, name)
+            row = F.xxhash64("minx", "maxx", "miny", "maxy").cast("decimal(38, 0)")
+            self._contents[name] = tuple(text.agg(F.count(F.lit(1)), F.sum(row)).first())
+        key = (self.spark.sparkContext.applicationId, name, self._contents[name], *what)
+        if key not in _GRID_CACHE:
+            _GRID_CACHE[key] = make()
+        return _GRID_CACHE[key]
 
     @cached_property
     def cards(self) -> DataFrame:
@@ -58,30 +66,25 @@ class Tables:
         return tables.read_links(self.spark, self.folder, category)
 
     def grid(self, name: str) -> DataFrame:
-        if name not in self._grids:
-            self._grids[name] = materialize(grid_ingest(tables.read_grid_text(self.spark, self.folder, name)))
-        return self._grids[name]
+        def make():
+            return materialize(grid_ingest(tables.read_grid_text(self.spark, self.folder, name)))
+
+        return self._cached(name, ("grid",), make)
 
     def facts(self, name: str) -> GridFacts:
-        if name not in self._facts:
-            self._facts[name] = grid_facts(self.grid(name))
-        return self._facts[name]
+        return self._cached(name, ("facts",), lambda: grid_facts(self.grid(name)))
 
     def gap_weights(self, name: str, radius: float = SEARCH_RADIUS, metric: str = "planar") -> DataFrame:
         """Gap-rule neighbour pairs of a grid, computed once."""
-        key = ("gap", name, radius, metric)
-        if key not in self._weights:
-            self._weights[key] = materialize(
-                gap_neighbours(self.grid(name), radius=radius, facts=self.facts(name), metric=metric)
-            )
-        return self._weights[key]
+
+        def make():
+            return materialize(gap_neighbours(self.grid(name), radius=radius, facts=self.facts(name), metric=metric))
+
+        return self._cached(name, ("gap", radius, metric), make)
 
     def touching_weights(self, name: str) -> DataFrame:
         """Pairs of cells of a grid that share an edge or a corner, computed once."""
-        key = ("touch", name)
-        if key not in self._weights:
-            self._weights[key] = materialize(touching_neighbours(self.grid(name), facts=self.facts(name)))
-        return self._weights[key]
+        return self._cached(name, ("touch",), lambda: materialize(touching_neighbours(self.grid(name), facts=self.facts(name))))
 
     def layer(self, name: str) -> tuple[str, DataFrame, GridFacts]:
         return name, self.grid(name), self.facts(name)

@@ -39,25 +39,31 @@ def _read_links(spark, source: str, table: str, partitions: int, props: dict) ->
     return spark.read.parquet(source)
 
 
-def _read_geocodes(spark, path: str) -> DataFrame:
-    if path.endswith(".csv") or path.endswith("/csv"):
+def _is_csv(path: str, files: str | None) -> bool:
+    return files == "csv" or files is None and path.rstrip("/").endswith((".csv", "/csv"))
+
+
+def _read_geocodes(spark, path: str, files: str | None) -> DataFrame:
+    if _is_csv(path, files):
         return read_geocodes_csv(spark, path)
     return check_geocode_columns(spark.read.parquet(path))
 
 
-def _read_grid(spark, path: str) -> DataFrame:
-    if path.endswith(".csv"):
+def _read_grid(spark, path: str, files: str | None) -> DataFrame:
+    if _is_csv(path, files):
         return grid_ingest(read_cells_csv(spark, path))
     return grid_ingest(spark.read.parquet(path))
 
 
 def main(argv: list[str] | None = None) -> None:
-    ap = argparse.ArgumentParser(description="Do incidents of one category cluster on each grid?")
+    ap = argparse.ArgumentParser(description="Do incidents cluster on each grid?")
     ap.add_argument("--cards", required=True, help="jdbc: URL or Parquet path of the cards")
     ap.add_argument("--cards-table", default="cards")
     ap.add_argument("--links", help="jdbc: URL or Parquet path of the links; defaults to --cards")
     ap.add_argument("--links-table", default="card_accidents", help="link table of the category")
+    ap.add_argument("--all-cards", action="store_true", help="count all cards, whatever their category")
     ap.add_argument("--geocodes", required=True)
+    ap.add_argument("--files", choices=["csv", "parquet"], help="format of geocodes and grids, files or folders; by default CSV if the path ends in csv")
     ap.add_argument("--grid", action="append", required=True, help="name=path; repeat for several grids")
     ap.add_argument("--radius", type=float, default=0.01)
     ap.add_argument("--max-km", type=float, default=5.0)
@@ -75,12 +81,12 @@ def main(argv: list[str] | None = None) -> None:
         props["password"] = os.environ[args.password_env]
     spark = SparkSession.builder.appName("incident-clustering").getOrCreate()
     cards = _read_cards(spark, args.cards, args.cards_table, args.partitions, props)
-    links = _read_links(spark, args.links or args.cards, args.links_table, args.partitions, props)
-    geocodes = _read_geocodes(spark, args.geocodes)
+    links = None if args.all_cards else _read_links(spark, args.links or args.cards, args.links_table, args.partitions, props)
+    geocodes = _read_geocodes(spark, args.geocodes, args.files)
     grids = {}
     for spec in args.grid:
         name, _, path = spec.partition("=")
-        grids[name] = _read_grid(spark, path)
+        grids[name] = _read_grid(spark, path, args.files)
     result = incident_clustering_frames(cards, links, geocodes, grids, args.radius, args.max_km, args.metric)
     write_table(result, args.output)
 

@@ -23,6 +23,8 @@ GEOCODE_COLUMNS = [f.name for f in GEOCODE_SCHEMA.fields]
 def read_geocodes_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read geocoder CSV files with a header, comma separated, empty as null.
 
+    Quotes inside a quoted field are doubled.
+
     The schema is fixed, never inferred. The header must name the columns in
     schema order: a file whose header lists longitude and latitude in swapped
     positions is rejected when it is read instead of being silently misread.
@@ -32,6 +34,7 @@ def read_geocodes_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("nullValue", "")
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

@@ -17,6 +17,16 @@ def subquery(sql: str, alias: str = "t") -> str:
     return f"({sql}) {alias}"
 
 
+#: Rows fetched at a time, since some drivers otherwise hold a whole partition
+#: in memory, and wall-clock times without a zone.
+DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+
+
+def jdbc_options(url: str, table: str, properties: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The reader's options; ``properties`` take precedence over the defaults."""
+    return DEFAULTS | dict(properties or {}) | {"url": url, "dbtable": table}
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
@@ -35,19 +45,14 @@ def read_jdbc(
     bounds are still read once. Without bounds they are fetched from the
     database with one small ``min``/``max`` query.
     """
-    opts = dict(properties or {})
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in opts.items():
-        reader = reader.option(key, value)
+    reader = spark.read.format("jdbc").options(**jdbc_options(url, table, properties))
     if column is None or not num_partitions or num_partitions <= 1:
         return reader.load()
     if lower_bound is None or upper_bound is None:
         bounds_sql = subquery(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}", "b")
         row = (
             spark.read.format("jdbc")
-            .option("url", url)
-            .option("dbtable", bounds_sql)
-            .options(**opts)
+            .options(**jdbc_options(url, bounds_sql, properties))
             .load()
             .select(F.col("lo").cast("bigint"), F.col("hi").cast("bigint"))
             .first()
@@ -76,23 +81,3 @@ def read_cards_jdbc(spark: SparkSession, url: str, table: str = "cards", **kwarg
 def read_links_jdbc(spark: SparkSession, url: str, table: str, **kwargs) -> DataFrame:
     """A whole category link table ``id, cardid``, split by link id."""
     return read_jdbc(spark, url, table, column="id", **kwargs)
-
-
-def city_sufferer_daily_sql(cards_table: str, sufferers_table: str, city: str) -> str:
-    """The daily series of city cards with sufferers as SQL that a database
-    evaluates, for :func:`read_jdbc` when filtering and grouping should run
-    there: ``count`` (double) and ``day`` per incident day. The city name
-    is matched case-sensitively with ``LIKE``; ``%`` and ``_`` in it are
-    escaped."""
-    pattern = city.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_").replace("'", "''")
-    return (
-        f"SELECT CAST(COUNT(id) AS DOUBLE PRECISION) AS count, CAST(datetime AS DATE) AS day FROM {cards_table} "
-        f"WHERE id IN (SELECT cardid FROM {sufferers_table}) AND addresstext LIKE '%{pattern}%' ESCAPE '\\' "
-        f"GROUP BY CAST(datetime AS DATE)"
-    )
-
-
-def read_city_sufferer_daily(spark: SparkSession, url: str, cards_table: str, sufferers_table: str, city: str, **kwargs):
-    """Read the daily series computed inside the database. The result has
-    one row per day, so a single partition suffices."""
-    return read_jdbc(spark, url, subquery(city_sufferer_daily_sql(cards_table, sufferers_table, city)), **kwargs)

@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 from gridstats.operators.containment import points_in_grids
 from gridstats.operators.grid import GridFacts
 from gridstats.plans.common import Tables, dense_counts
-from gridstats.session import fresh_path
-from gridstats.streaming.common import file_stream, overwrite_sink, run_available
-
-
-def count_stream(
-    cards: DataFrame,
-    links: DataFrame,
-    points: DataFrame,
-    cells: DataFrame,
-    facts: GridFacts,
-) -> DataFrame:
-    """Streaming counts ``cell_id, count`` of a category's points per cell.
-
-    ``cards`` is a stream; the links, the parsed geocodes ``id, x, y`` and
-    the cells are static tables joined to each micro-batch. Late cards count
-    like any other, since the counts are not windowed in time.
+from gridstats.session import fresh_path, materialize
+from gridstats.streaming.common import overwrite_sink, run_available, table_stream
+
+
+def card_cells(links: DataFrame, points: DataFrame, layer: tuple[str, DataFrame, GridFacts]) -> DataFrame:
+    """``id, cell_id, n``: how many of a card's points lie in each cell.
+
+    ``links`` is a category's link table, ``points`` the parsed geocodes
+    ``id, x, y``. The table is computed once, in order of card id, so that no
+    micro-batch reads links or geocodes again.
+    """
+    located = links.select(F.col("cardid").alias("id")).join(points, "id").select("id", "x", "y")
+    counts = points_in_grids(located, [layer]).groupBy("id", "cell_id").agg(F.count(F.lit(1)).alias("n"))
+    return materialize(counts.repartitionByRange("id").sortWithinPartitions("id"))
+
+
+def count_stream(cards: DataFrame, located: DataFrame) -> DataFrame:
+    """Streaming counts ``cell_id, count`` of points per cell.
+
+    ``cards`` is a stream, ``located`` comes from :func:`card_cells`. Late
+    cards count like any other, since the counts are not windowed in time.
     """
-    linked = cards.select("id").join(links.select(F.col("cardid").alias("id")), "id")
-    located = linked.join(points, "id").select("id", "x", "y")
-    placed = points_in_grids(located, [("city", cells, facts)])
-    return placed.groupBy("cell_id").agg(F.count(F.lit(1)).alias("count"))
+    return cards.select("id").join(located, "id").groupBy("cell_id").agg(F.sum("n").alias("count"))
 
 
 def start_cell_counts(counts: DataFrame, output: str, checkpoint: str, available_now: bool = True):
@@ -58,8 +60,8 @@ def streaming_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's cards through the counting job and return the
     final counts per city cell."""
     t = Tables(spark, folder)
-    stream = file_stream(spark, folder, t.cards.schema, glob="cards.parquet")
-    counts = count_stream(stream, t.links("accidents"), t.points, t.grid("city"), t.facts("city"))
+    stream = table_stream(spark, folder, "cards", t.cards.schema)
+    counts = count_stream(stream, card_cells(t.links("accidents"), t.points, t.layer("city")))
     output = fresh_path(spark, "stream-cell-counts")
     run_available(start_cell_counts(counts, output, fresh_path(spark, "stream-cell-counts-checkpoint")))
     return read_cell_counts(spark, output, t.grid("city"))

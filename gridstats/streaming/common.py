@@ -31,6 +31,18 @@ def file_stream(
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """One table of a folder as a stream, whether it is a single file or a
+    folder of part files. ``schema`` is the table's."""
+    return file_stream(spark, table_pattern(folder, name), schema)
+
+
+def table_pattern(folder: str, name: str) -> str:
+    """A path pattern that only matches the table. A stream takes a plain path
+    for a folder, but reads files and folders that a pattern finds."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait until a query started with ``availableNow`` has processed all input."""
     query.awaitTermination()
@@ -47,14 +59,3 @@ def overwrite_sink(path: str):
         batch.write.mode("overwrite").parquet(path)
 
     return write
-
-
-def batch_partition_sink(path: str):
-    """A ``foreachBatch`` function that writes each batch to its own
-    ``batch=<id>`` folder, so a batch replayed after a failure replaces its
-    own earlier output instead of adding to it."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return write

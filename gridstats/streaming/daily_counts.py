@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridstats.plans.common import Tables
 from gridstats.plans.daily import city_sufferer_cards, daily_counts
-from gridstats.session import fresh_path
-from gridstats.streaming.common import file_stream, overwrite_sink, run_available
+from gridstats.session import fresh_path, materialize
+from gridstats.streaming.common import overwrite_sink, run_available, table_stream
 
 
 def daily_stream(cards: DataFrame, sufferers: DataFrame) -> DataFrame:
@@ -34,8 +34,10 @@ def start_daily_counts(series: DataFrame, output: str, checkpoint: str, availabl
 def streaming_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's cards through the daily series and return it."""
     t = Tables(spark, folder)
-    stream = file_stream(spark, folder, t.cards.schema, glob="cards.parquet")
+    stream = table_stream(spark, folder, "cards", t.cards.schema)
+    # Each card with sufferers once, so that no micro-batch reads the link table.
+    sufferers = materialize(t.links("sufferers").select("cardid").distinct())
     output = fresh_path(spark, "stream-daily")
-    query = start_daily_counts(daily_stream(stream, t.links("sufferers")), output, fresh_path(spark, "stream-daily-checkpoint"))
+    query = start_daily_counts(daily_stream(stream, sufferers), output, fresh_path(spark, "stream-daily-checkpoint"))
     run_available(query)
     return spark.read.parquet(output).select("day", "count")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridstats.session import fresh_path
 from gridstats.sources.geocodes import GEOCODE_SCHEMA, geocode_ingest
-from gridstats.streaming.common import file_stream, run_available
+from gridstats.streaming.common import file_stream, run_available, table_pattern
 
 
 def ingest_sink(points_path: str, quarantine_path: str):
@@ -47,7 +47,7 @@ def start_geocode_ingest(
     CSV files need a header in schema order; a file with swapped coordinate
     headers fails the batch instead of being misread.
     """
-    options = {"header": "true", "enforceSchema": "false", "nullValue": ""} if fmt == "csv" else {}
+    options = {"header": "true", "enforceSchema": "false", "nullValue": "", "escape": '"'} if fmt == "csv" else {}
     stream = file_stream(spark, landing, GEOCODE_SCHEMA, fmt=fmt, glob=glob, **options)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         ingest_sink(points_path, quarantine_path)
@@ -68,7 +68,7 @@ def streaming_geocode_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the folder's geocoder file as a stream and return all rows."""
     points, quarantine = fresh_path(spark, "stream-points"), fresh_path(spark, "stream-quarantine")
     query = start_geocode_ingest(
-        spark, folder, points, quarantine, fresh_path(spark, "stream-geocodes-checkpoint"), fmt="parquet", glob="geocodes.parquet"
+        spark, table_pattern(folder, "geocodes"), points, quarantine, fresh_path(spark, "stream-geocodes-checkpoint"), fmt="parquet"
     )
     run_available(query)
     return read_ingested(spark, points, quarantine)

@@ -6,92 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstats.operators import stats
-from gridstats.operators.containment import points_in_grids
-from gridstats.operators.grid import GridFacts
 from gridstats.plans.common import Tables, grid_gap_weights
 from gridstats.plans.statistics import spot_class
-from gridstats.session import fresh_path
-from gridstats.streaming.common import file_stream, run_available
+from gridstats.session import fresh_path, materialize
+from gridstats.streaming.cell_counts import card_cells
+from gridstats.streaming.common import overwrite_sink, run_available, table_stream
 
-WINDOW = "7 days"
-SLIDE = "1 day"
-WATERMARK = "1 hour"
+WINDOW_DAYS = 7
 
 
-def windowed_counts(
-    cards: DataFrame,
-    links: DataFrame,
-    points: DataFrame,
-    cells: DataFrame,
-    facts: GridFacts,
-    window: str = WINDOW,
-    slide: str = SLIDE,
-    watermark: str = WATERMARK,
-) -> DataFrame:
-    """Streaming counts of a category's points per cell and sliding window of
-    entry time ``createddatetime``: ``window_start, window_end, cell_id,
-    count``. A window is final once the watermark passes its end."""
-    timed = cards.select("id", F.col("createddatetime").cast("timestamp").alias("entered")).withWatermark(
-        "entered", watermark
-    )
-    linked = timed.join(links.select(F.col("cardid").alias("id")), "id")
-    located = linked.join(points, "id").select("id", "x", "y", "entered")
-    placed = points_in_grids(located, [("city", cells, facts)])
-    counts = placed.groupBy(F.window("entered", window, slide).alias("w"), "cell_id").agg(
-        F.count(F.lit(1)).alias("value")
-    )
-    return counts.select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-        "cell_id",
-        "value",
-    )
+def entry_day_counts(cards: DataFrame, located: DataFrame) -> DataFrame:
+    """Streaming counts ``day, cell_id, value`` by the day a card was entered.
+
+    ``located`` comes from :func:`card_cells`. There is no watermark: a card
+    that arrives late still counts on its entry day. The state has at most
+    one row per cell and day.
+    """
+    timed = cards.select("id", F.to_date("createddatetime").alias("day"))
+    return timed.join(located, "id").groupBy("day", "cell_id").agg(F.sum("n").alias("value"))
 
 
-def window_hot_spots(counts: DataFrame, weights: DataFrame, n: int) -> DataFrame:
-    """Gi* of every active cell of each finished window.
+def start_hot_spots(counts: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Rewrite the counts at ``output`` after each batch, revised days included."""
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(overwrite_sink(output))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
-    Active cells are those with points in the window and their neighbours;
-    others have no incident nearby. Result: ``window_start, window_end,
-    cell_id, count, gi_star_z, spot``.
+
+def window_hot_spots(daily: DataFrame, weights: DataFrame, n: int, days: int = WINDOW_DAYS) -> DataFrame:
+    """Gi* of every cell in every window of ``days`` entry days.
+
+    ``n`` is the number of cells, whose ids run from 0. Windows slide by a day and cover all days with cards, so the first and
+    the last ones are partly empty; a later card revises the windows of its
+    day. Result: ``window_start, window_end, cell_id, count, gi_star_z, spot``.
     """
+    starts = F.sequence(F.date_sub("day", days - 1), F.col("day"))
+    counts = daily.select("cell_id", "value", F.explode(starts).alias("start")).groupBy("start", "cell_id").agg(F.sum("value").alias("value"))
+    start = F.col("start").cast("timestamp_ntz")
+    end = F.date_add("start", days).cast("timestamp_ntz")
     keys = ["window_start", "window_end"]
-    nb = weights.select(F.col("src").alias("cell_id"), "dst")
-    near = counts.select(*keys, "cell_id").join(nb, "cell_id").select(*keys, F.col("dst").alias("cell_id"))
-    targets = counts.select(*keys, "cell_id").unionByName(near).distinct()
+    counts = materialize(counts.select(start.alias("window_start"), end.alias("window_end"), "cell_id", "value"))
     sizes = counts.select(*keys).distinct().withColumn("n", F.lit(int(n)).cast("bigint"))
+    targets = sizes.select(*keys, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(int(n) - 1).cast("bigint"))).alias("cell_id"))
     local = stats.local_getis_ord(counts, weights, targets, sizes, value_keys=keys)
     return local.select(*keys, "cell_id", "count", "gi_star_z", spot_class(F.col("gi_star_z")).alias("spot"))
 
 
-def hot_spot_sink(weights: DataFrame, n: int, output: str):
-    """``foreachBatch`` function writing the Gi* of the windows a batch finishes."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        window_hot_spots(batch, weights, n).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-
-    return write
-
-
-def start_hot_spots(counts: DataFrame, weights: DataFrame, n: int, output: str, checkpoint: str, available_now: bool = True):
-    writer = (
-        counts.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(hot_spot_sink(weights, n, output))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def streaming_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's cards and return the Gi* of every finished window."""
+    """Stream the folder's cards and return the Gi* of every cell and window."""
     t = Tables(spark, folder)
-    stream = file_stream(spark, folder, t.cards.schema, glob="cards.parquet")
-    counts = windowed_counts(stream, t.links("accidents"), t.points, t.grid("city"), t.facts("city"))
-    weights = grid_gap_weights(t, "city").select("src", "dst", "weight").persist()
+    stream = table_stream(spark, folder, "cards", t.cards.schema)
+    counts = entry_day_counts(stream, card_cells(t.links("accidents"), t.points, t.layer("city")))
     output = fresh_path(spark, "stream-hot-spots")
-    run_available(
-        start_hot_spots(counts, weights, t.facts("city").n, output, fresh_path(spark, "stream-hot-spots-checkpoint"))
-    )
-    weights.unpersist()
-    return spark.read.parquet(output).select("window_start", "window_end", "cell_id", "count", "gi_star_z", "spot")
+    run_available(start_hot_spots(counts, output, fresh_path(spark, "stream-hot-spots-checkpoint")))
+    weights = grid_gap_weights(t, "city").select("src", "dst", "weight")
+    return window_hot_spots(spark.read.parquet(output), weights, t.facts("city").n)

@@ -73,3 +73,9 @@ def test_csv_grid_reader(spark, scratch):
         f.write("minX,maxX,minY,maxY\n55.0,55.5,48.0,49.0\n55.0,55.5,49.0,50.0\n")
     cells = grid_ingest(read_cells_csv(spark, path)).orderBy("cell_id").collect()
     assert [(c.cell_id, c.min_lon) for c in cells] == [(0, 48.0), (1, 49.0)]
+
+
+def test_index_over_thousands_of_ranges(spark):
+    df = spark.range(20_000).selectExpr("cast((id * 7919) % 20000 as double) AS v")
+    rows = with_ordered_index(df, ["v"], "i", partitions=2000).where("i <> v")
+    assert rows.isEmpty()

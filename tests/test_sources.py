@@ -1,9 +1,8 @@
 import os
 
-import duckdb
-
-from gridstats.plans.daily import sufferer_daily_counts
-from gridstats.sources.jdbc import city_sufferer_daily_sql, subquery
+from gridstats.plans.common import Tables
+from gridstats.sources.geocodes import geocode_ingest, read_geocodes_csv
+from gridstats.sources.jdbc import jdbc_options
 from gridstats.sources.tables import register_views
 
 
@@ -16,17 +15,23 @@ def test_register_views(spark, data_dir):
     assert linked > 0
 
 
-def test_database_side_daily_series_matches_batch(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    con = duckdb.connect()
-    for t in ("cards", "card_sufferers"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    sql = f"SELECT * FROM {subquery(city_sufferer_daily_sql('cards', 'card_sufferers', 'Казань'))}"
-    db = sorted(((r[1], r[0]) for r in con.execute(sql).fetchall()), key=lambda r: (r[0] is None, r[0]))
-    batch = sorted(((r.day, r["count"]) for r in sufferer_daily_counts(spark, folder).collect()), key=lambda r: (r[0] is None, r[0]))
-    assert db == batch
-
-
-def test_city_pattern_is_escaped():
-    sql = city_sufferer_daily_sql("cards", "s", "50%_o'k")
-    assert "LIKE '%50\\%\\_o''k%'" in sql
+def test_jdbc_reader_options():
+    options = jdbc_options("jdbc:x", "cards", {"user": "a", "fetchsize": "5"})
+    assert options == {"url": "jdbc:x", "dbtable": "cards", "user": "a", "fetchsize": "5", "preferTimestampNTZ": "true"}
+
+
+def test_quoted_addresses_keep_their_columns(spark, scratch):
+    # The address is made up for the test.
+    with open(os.path.join(scratch, "geo.csv"), "w", encoding="utf-8") as f:
+        f.write("id,address,translated_address,longitude,latitude\n")
+        f.write('1,"Казань, ""Ромашка"", д. 1",Kazan,49.1,55.8\n')
+    row = geocode_ingest(read_geocodes_csv(spark, scratch)).first()
+    assert (row.address, row.x, row.y) == ('Казань, "Ромашка", д. 1', 49.1, 55.8)
+
+
+def test_a_changed_grid_is_read_again(spark, data_dir, scratch):
+    cells = spark.read.parquet(os.path.join(data_dir, "sf0.001", "cells_city.parquet"))
+    cells.write.parquet(os.path.join(scratch, "cells_city.parquet"))
+    assert Tables(spark, scratch).facts("city").n == 100
+    cells.where("minx < '55.73'").coalesce(1).write.mode("overwrite").parquet(os.path.join(scratch, "cells_city.parquet"))
+    assert Tables(spark, scratch).facts("city").n == 20

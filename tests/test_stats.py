@@ -182,3 +182,11 @@ def test_local_morans_moments_by_enumeration(spark):
     assert [r.local_i for r in got] == pytest.approx(list(want), rel=1e-9)
     assert [r.expected_i for r in got] == pytest.approx(list(local.mean(axis=0)), rel=1e-9, abs=1e-12)
     assert [r.variance_i for r in got] == pytest.approx(list(local.var(axis=0)), rel=1e-9)
+
+
+def test_a_large_common_offset_changes_nothing(spark):
+    w = _weights(spark, 4, 4)
+    xs = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, 8, 9, 7, 9, 3]
+    plain, moved = (_global(spark, [x + by for x in xs], w) for by in (0, 1e9))
+    assert moved.morans_i == pytest.approx(plain.morans_i, abs=1e-6)
+    assert moved.gearys_c == pytest.approx(plain.gearys_c, abs=1e-6)

@@ -2,13 +2,15 @@
 
 import os
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gridstats.plans.common import Tables, counts_in, dense_counts
 from gridstats.plans.daily import sufferer_daily_counts
-from gridstats.streaming.cell_counts import count_stream, read_cell_counts, start_cell_counts
+from gridstats.streaming.cell_counts import card_cells, count_stream, read_cell_counts, start_cell_counts
 from gridstats.streaming.common import file_stream, run_available
 from gridstats.streaming.daily_counts import daily_stream, start_daily_counts
 from gridstats.streaming.geocode_ingest import read_ingested, start_geocode_ingest
@@ -35,7 +37,7 @@ def test_cell_counts_survive_restart(spark, data_dir, scratch):
 
     def run():
         stream = file_stream(spark, landing, t.cards.schema, glob="cards-*.parquet")
-        counts = count_stream(stream, t.links("accidents"), t.points, t.grid("city"), t.facts("city"))
+        counts = count_stream(stream, card_cells(t.links("accidents"), t.points, t.layer("city")))
         run_available(start_cell_counts(counts, out, ckpt))
 
     for path, table in chunks[:2]:
@@ -90,9 +92,6 @@ def test_geocode_files_ingested_once(spark, data_dir, scratch):
 
 
 def test_hot_spots_match_brute_force(spark, data_dir, scratch):
-    import numpy as np
-    import pandas as pd
-
     from gridstats.plans.cells import points_in_cells
     from gridstats.plans.graph import cell_neighbours
     from gridstats.streaming.hot_spots import streaming_hot_spots
@@ -107,10 +106,11 @@ def test_hot_spots_match_brute_force(spark, data_dir, scratch):
     n = 100
     w = np.zeros((n, n))
     w[pairs.src.to_numpy(), pairs.dst.to_numpy()] = 1.0
-    last = entered.createddatetime.max() - pd.Timedelta(hours=1)
+    days = entered[entered.id.isin(placed.id)].createddatetime.dt.normalize()
+    assert got.window_start.min() >= days.min() - pd.Timedelta(days=6) and got.window_start.max() == days.max()
     for start, grp in got.groupby("window_start"):
         end = start + pd.Timedelta(days=7)
-        assert end <= last
+        assert sorted(grp.cell_id) == list(range(n))
         inside = placed[(placed.createddatetime >= start) & (placed.createddatetime < end)]
         x = np.bincount(inside.cell_id.to_numpy(), minlength=n).astype(float)
         ws, s = w.sum(axis=1) + 1, w @ x + x
@@ -120,4 +120,38 @@ def test_hot_spots_match_brute_force(spark, data_dir, scratch):
         for row in grp.itertuples():
             assert row.count == x[row.cell_id]
             assert row.gi_star_z == pytest.approx(z[row.cell_id], rel=1e-9, abs=1e-9)
-            assert row.count > 0 or w[row.cell_id] @ x > 0
+
+
+def _as_folder(folder, target, parts, mixed):
+    """The folder's tables with cards and geocodes as folders of part files."""
+    os.makedirs(target)
+    for name in os.listdir(folder):
+        if name not in ("cards.parquet", "geocodes.parquet"):
+            os.symlink(os.path.join(folder, name), os.path.join(target, name))
+            continue
+        os.makedirs(os.path.join(target, name))
+        table = pq.read_table(os.path.join(folder, name))
+        for i in range(parts):
+            rows = np.arange(i, table.num_rows, parts) if mixed else np.array_split(np.arange(table.num_rows), parts)[i]
+            pq.write_table(table.take(rows), os.path.join(target, name, f"part-{i:03d}.parquet"))
+    return target
+
+
+@pytest.mark.parametrize("mixed", [False, True])
+def test_tables_stored_as_folders_give_the_same_results(spark, data_dir, scratch, mixed):
+    from gridstats.streaming import cell_counts, daily_counts, geocode_ingest, hot_spots
+
+    one = os.path.join(data_dir, "sf0.001")
+    many = _as_folder(one, os.path.join(scratch, "tables"), 3, mixed)
+    jobs = [
+        cell_counts.streaming_cell_counts,
+        daily_counts.streaming_daily_counts,
+        geocode_ingest.streaming_geocode_ingest,
+        hot_spots.streaming_hot_spots,
+    ]
+    for job in jobs:
+        got, want = (job(spark, f).toPandas() for f in (many, one))
+        columns = list(want.columns)
+        key = [c for c in columns if c not in ("gi_star_z", "spot")]
+        got, want = (x.sort_values(key).reset_index(drop=True) for x in (got, want))
+        pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-9)
