@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from gridstats.session import materialize
 
+#: Leaders that a group of near copies has at most, however many buckets it fills.
+LEADERS = 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node in ``links`` (columns ``a, b``).
@@ -51,15 +54,15 @@ def linked_groups(entries: DataFrame, may_link: Callable[[str, str], Column], ve
 
     Large groups of near copies fill whole buckets, and only their
     connection matters. So each node is first compared with one leader per
-    bucket. Then all pairs of a bucket whose nodes are still in different
-    components are compared, which leaves out no link that could join two
-    components. Nodes without a link are not returned.
+    bucket. Buckets differ in their leaders, since one that is far from the
+    rest would leave the group in pieces. Then all pairs of a bucket whose
+    nodes are still in different components are compared, which leaves out no
+    link that could join two components. Nodes without a link are not returned.
     """
     entries = materialize(entries)
     fields = [F.col(c) for c in entries.columns if c != "bucket"]
-    leaders = materialize(
-        entries.groupBy("bucket").agg(F.min_by(F.struct(*fields), F.xxhash64("node")).alias("leader")).select("bucket", "leader.*")
-    )
+    turn = F.xxhash64("node", F.pmod(F.xxhash64("bucket"), F.lit(LEADERS)))
+    leaders = materialize(entries.groupBy("bucket").agg(F.min_by(F.struct(*fields), turn).alias("leader")).select("bucket", "leader.*"))
 
     def candidates(x: DataFrame, y: DataFrame, differ: Column) -> DataFrame:
         joined = x.alias("x").join(y.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & differ & may_link("x", "y"))
