@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridstats.functions.text import incident_day
 from gridstats.operators.containment import CLOSED, HALF_OPEN, OPEN, points_in_grids
 from gridstats.plans.common import CATEGORIES, MAX_KM, Tables, counts_in, dense_counts, grid_gap_weights
+from gridstats.session import materialize
 
 
 def _placed(spark: SparkSession, folder: str, boundary: str) -> DataFrame:
@@ -72,7 +73,7 @@ def category_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows at each stage of the accident clustering job on the city grid."""
     t = Tables(spark, folder)
-    pts = t.category_points("accidents").select("id", "x", "y")
+    pts = materialize(t.category_points("accidents").select("id", "x", "y"))
     placed = points_in_grids(pts, [t.layer("city")])
     pairs = grid_gap_weights(t, "city")
 

@@ -23,6 +23,7 @@ from gridstats.plans.common import (
     grid_touching_weights,
 )
 from gridstats.plans.graph import BAND_LIMIT_KM
+from gridstats.session import materialize
 
 HOT_Z = 1.96
 
@@ -161,7 +162,8 @@ def monthly_morans_i(spark: SparkSession, folder: str) -> DataFrame:
     """Moran's I of accident counts for each calendar month of incident time."""
     t = Tables(spark, folder)
     pts = t.category_points("accidents").where(F.col("datetime").isNotNull())
-    pts = pts.select("id", "x", "y", month_start("datetime").alias("month"))
+    # Written once: the months come from all points, those outside the grid included.
+    pts = materialize(pts.select("id", "x", "y", month_start("datetime").alias("month")))
     values = city_counts(t, pts, keys=["month"])
     n = grid_size(t.grid("city")).select(F.struct("n")).scalar()["n"]
     groups = pts.select("month").distinct().select("month", n.alias("n"))
