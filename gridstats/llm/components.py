@@ -11,6 +11,22 @@ from gridstats.session import materialize
 
 #: Leaders that a group of near copies has at most, however many buckets it fills.
 LEADERS = 8
+#: 64-bit words in the bitmap of rows that are needed again; it is broadcast, so this bounds its size.
+BITMAP = 2**20
+
+
+def marked(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``, and with all others.
+
+    A bitmap of hashed keys is tested where the rows are read, so that the
+    texts of the rest are never shuffled.
+    """
+    h = F.xxhash64(key)
+    word, bit = F.pmod(h, F.lit(BITMAP)), F.shiftrightunsigned(h, 58).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(one).alias("bits"))
+    tested = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    return tested.where(F.getbit("bits", bit) == 1).select(rows.columns)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,13 +43,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     def ties(edges: DataFrame, smallest: DataFrame) -> DataFrame:
         return edges.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38, 0)"))).first())
+    def stars(edges: DataFrame) -> bool:
+        """Whether every node has one smaller neighbour at most, and none if it is one itself."""
+        ends = edges.selectExpr("u AS node", "1 AS below", "0 AS above").unionAll(edges.selectExpr("v", "0", "1"))
+        nodes = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+        return nodes.agg(F.count_if(F.expr("below > 1 OR below + above > 1"))).first()[0] == 0
 
     down = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
-    down, seen = materialize(down), None
-    while (now := state(down)) != seen and now[0]:
-        seen = now
+    down = materialize(down)
+    while not stars(down):
         both = down.unionByName(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
         up = materialize(ties(both.where("v > u"), smallest))

@@ -10,15 +10,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.llm.components import linked_groups
+from gridstats.llm.components import linked_groups, marked
 from gridstats.session import materialize
 
 #: Longs in the sketch of a set for the suffix filter.
 SKETCH = 4
 #: Rows whose sets a task holds at once.
 ROWS = 256
-#: 64-bit words in the bitmap of documents whose texts are needed again; it is broadcast, so this bounds its size.
-BITMAP = 2**20
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,20 +57,6 @@ def sketch_of(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``id`` is not in ``wanted``, and with all others.
-
-    A bitmap of hashed ids is tested where the rows are read, so that the
-    texts of the rest are never shuffled.
-    """
-    h = F.xxhash64("id")
-    word, bit = F.pmod(h, F.lit(BITMAP)), F.shiftrightunsigned(h, 58).cast("int")
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(one).alias("bits"))
-    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
-    return marked.where(F.getbit("bits", bit) == 1).select(rows.columns)
-
-
 def _prefix(size: Column, percent: int) -> Column:
     """How many of a set's rarest n-grams hold one that every partner shares."""
     return size - F.ceil(size * percent / F.lit(100.0)).cast("int") + 1
@@ -145,7 +129,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     bits = [f"bits{i}" for i in range(SKETCH)]
     kinds = "node long, size int, grams array<long>, " + ", ".join(f"{b} long" for b in bits)
-    texts = materialize(_marked(rows, left).join(left, "id").select("node", "text").mapInArrow(whole_sets, kinds))
+    texts = materialize(marked(rows, left, "id").join(left, "id").select("node", "text").mapInArrow(whole_sets, kinds))
     groups = linked_groups(_prefix_entries(texts, percent), _may_link(percent), lambda pairs: _verified(pairs, texts, percent))
 
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
