@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from gridstats.functions.distance import HAVERSINE, PLANAR
 from gridstats.operators import stats
-from gridstats.operators.containment import points_in_grids
-from gridstats.operators.grid import grid_facts
+from gridstats.operators.containment import CLOSED, points_in_grids
+from gridstats.operators.grid import cell_centres, grid_facts
 from gridstats.operators.incidents import category_points, tagged_links
-from gridstats.operators.neighbours import gap_neighbours
+from gridstats.operators.neighbours import circle_neighbours, gap_neighbours, pair_distance_km
 from gridstats.operators.weights import binary
 from gridstats.plans.common import (
     CATEGORIES,
@@ -126,6 +126,26 @@ def incident_clustering_frames(
     return out.select("grid", *CLUSTERING_COLUMNS)
 
 
+def clustering_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The accident clustering job with the first analysis's own formulas, per grid.
+
+    Points on a shared edge count in each cell they touch, neighbours come
+    from enclosing search circles, and distances from its misplaced centres.
+    ``grid, n, c_pairs, k_pairs, morans_i_pairwise, expected_i``; use it to
+    reproduce earlier figures, not to judge clustering.
+    """
+    t = Tables(spark, folder)
+    values = counts_in(t.category_points("accidents").select("id", "x", "y"), [t.layer(g) for g in GRIDS], boundary=CLOSED)
+    pairs = None
+    for g in GRIDS:
+        centres = cell_centres(t.grid(g)).select("cell_id", F.col("cx_as_written").alias("cx"), F.col("cy_as_written").alias("cy"))
+        near = circle_neighbours(t.grid(g), radius=SEARCH_RADIUS, facts=t.facts(g))
+        p = pair_distance_km(near, centres).select(F.lit(g).alias("grid"), "src", "dst", (F.col("distance_km") <= MAX_KM).alias("kept"))
+        pairs = p if pairs is None else pairs.unionByName(p)
+    out = stats.morans_i_pairwise(values, materialize(pairs), grid_sizes(t), ["grid"], ["grid"])
+    return out.withColumn("expected_i", F.when(F.col("n") >= 2, F.lit(-1.0) / (F.col("n") - 1)))
+
+
 def _stable_path(spark: SparkSession, name: str, folder: str) -> str:
     tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/{name}-{tag}"

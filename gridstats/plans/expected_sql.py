@@ -512,7 +512,20 @@ SUFFERER_INCIDENT_LISTING_SQL = with_(CITY_SUFFERERS) + (
 )
 
 # Query name to SQL, for the queries whose result SQL can state.
+CARD_LOCATIONS_SQL = f"""WITH {PARSED}, {cells('region')},
+area AS (SELECT min(min_lon) AS x0, max(max_lon) AS x1, min(min_lat) AS y0, max(max_lat) AS y1 FROM c_region),
+ranked AS (SELECT id, x, y, row_number() OVER (PARTITION BY id ORDER BY x, y) AS k
+  FROM pts, area WHERE x BETWEEN x0 AND x1 AND y BETWEEN y0 AND y1),
+said AS (SELECT id, string_split(applicantlocation, ',')[2] AS lon, string_split(applicantlocation, ',')[1] AS lat
+  FROM cards WHERE len(string_split(applicantlocation, ',')) = 2),
+callers AS (SELECT id, {_coord('lon')} AS x, {_coord('lat')} AS y FROM said),
+near AS (SELECT id, x, y FROM callers, area WHERE x BETWEEN x0 AND x1 AND y BETWEEN y0 AND y1)
+SELECT c.id, coalesce(g.x, n.x) AS x, coalesce(g.y, n.y) AS y,
+  CASE WHEN g.id IS NOT NULL THEN 'geocode' WHEN n.id IS NOT NULL THEN 'caller' END AS source
+FROM cards c LEFT JOIN ranked g ON g.id = c.id AND g.k = 1 LEFT JOIN near n ON n.id = c.id"""
+
 QUERIES = {
+    "card_locations": CARD_LOCATIONS_SQL,
     "parse_coordinates": PARSE_COORDINATES_SQL,
     "geocode_ingest": GEOCODE_INGEST_SQL,
     "grid_ingest": GRID_INGEST_SQL,
