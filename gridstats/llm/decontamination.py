@@ -44,6 +44,57 @@ def _all_seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     return by_mask.select("id", F.posexplode("seeds").alias("place", "seed"))
 
 
+def _stretches(aligned: DataFrame, percent: int) -> DataFrame:
+    """``aligned`` with a row for each longest similar stretch ``since, until`` around one of its hits.
+
+    Every common word scores ``100 - percent`` and every other ``-percent``, so
+    a stretch is similar enough if the running total is no lower at its end
+    than at its start. ``low`` is the lowest total at a possible start up to
+    each word and ``high`` the highest at a possible end from there on. Both
+    only fall, so one walk over the words finds the two ends farthest apart.
+    """
+    far = 2**31 - 1
+
+    def running(values: Column, start: Column, step) -> Column:
+        return F.aggregate(values, F.array(start), lambda done, x: F.concat(done, F.array(step(F.element_at(done, -1), x))))
+
+    def total(i: Column) -> Column:
+        return F.get("total", i)
+
+    places = F.sequence(F.lit(0), F.size("same") - 1)
+    starts = F.transform(places, lambda i: F.when(F.get("same", i) == 1, total(i)).otherwise(far))
+    ends = F.transform(places, lambda i: F.when(F.get("same", i) == 1, total(i + 1)).otherwise(-far))
+    m = aligned.withColumn("total", running(F.col("same"), F.lit(0), lambda t, x: t + 100 * x - percent))
+    m = m.withColumn("low", F.slice(running(starts, F.lit(far), F.least), 2, far))
+    m = m.withColumn("high", F.reverse(F.slice(running(F.reverse(ends), F.lit(-far), F.greatest), 2, far)))
+
+    def around(place: Column) -> Column:
+        def state(i: Column, j: Column, since: Column, until: Column) -> Column:
+            return F.struct(i.alias("i"), j.alias("j"), since.alias("since"), until.alias("until"))
+
+        def step(s: Column, _: Column) -> Column:
+            fits = F.get("low", s.i) <= F.get("high", s.j)
+            longer = fits & (s.j + 1 - s.i > s.until - s.since)
+            moved = state(
+                F.when(fits, s.i).otherwise(s.i + 1),
+                F.when(fits, s.j + 1).otherwise(s.j),
+                F.when(longer, s.i).otherwise(s.since),
+                F.when(longer, s.j + 1).otherwise(s.until),
+            )
+            return F.when((s.i <= place) & (s.j < F.size("same")), moved).otherwise(s)
+
+        walked = F.aggregate(F.sequence(F.lit(0), F.size("same")), state(F.lit(0), place, place, place), step)
+        return F.struct(walked.since.alias("since"), walked.until.alias("until"))
+
+    def add(found: Column, place: Column) -> Column:
+        at = place - F.col("first")
+        known = F.exists(found, lambda s: (s.since <= at) & (at < s.until))
+        return F.when(known, found).otherwise(F.concat(found, F.array(around(at))))
+
+    none = F.array().cast("array<struct<since: int, until: int>>")
+    return m.withColumn("s", F.explode(F.aggregate("places", none, add))).select(*aligned.columns, "s.*")
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -57,12 +108,12 @@ def find_leaks(
 ) -> DataFrame:
     """``<key>, <item>, start, n_words, n_same``: benchmark passages in documents.
 
-    A hit of any mask aligns a document with an item. The item is then
-    compared word by word with the text at that place, as far as both reach.
-    It is a leak if at least ``percent`` of its words are the same there, or
-    if the part around the hit between the item's first and last common
-    words, at least ``min_words`` long and half of the item, is that similar.
-    ``start`` is the word at which the passage starts, from 0.
+    A hit of any mask aligns a document with an item, word by word, as far as
+    both reach. Around the hit lies the longest stretch that starts and ends
+    with a common word and of which at least ``percent`` is the same. It is a
+    leak if it has ``min_words`` words, however long the item is, or if it
+    holds at least ``percent`` of a shorter item's words. ``start`` is the
+    word at which the stretch starts, from 0. One alignment can hold several.
 
     Words are compared without case and punctuation. Items too short for
     every mask are never found. Null texts have no words; rows without a key
@@ -76,7 +127,8 @@ def find_leaks(
         seeds = F.broadcast(seeds)
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     found = _all_seeds(rows.select("id", words(F.col("text")).alias("words")), masks).join(seeds, "seed")
-    hits = materialize(found.select("id", "test", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    hits = found.groupBy("id", "test", (F.col("place") - F.col("item_place")).alias("shift"))
+    hits = materialize(hits.agg(F.sort_array(F.collect_set("item_place")).alias("places")))
 
     aligned = hits.join(tests.withColumnRenamed("id", "test"), "test")
     aligned = aligned.join(rows.select("id", "text"), "id").withColumn("words", words(F.col("text")))
@@ -86,10 +138,9 @@ def find_leaks(
     here = F.slice("item_words", F.col("first") + 1, F.col("length"))
     same = F.zip_with(here, there, lambda a, b: (a == b).cast("int"))
     m = aligned.withColumn("first", first).withColumn("length", length).where("length > 0").withColumn("same", same)
-    head = F.array_position("same", 1).cast("int") - 1
-    tail = F.array_position(F.reverse("same"), 1).cast("int") - 1
-    m = m.withColumns({"head": head, "n_words": F.col("length") - head - tail, "n_same": F.aggregate("same", F.lit(0), lambda x, y: x + y)})
-    whole = F.col("n_same") * 100 >= F.size("item_words") * percent
-    part = (F.col("n_words") >= min_words) & (2 * F.col("n_words") >= F.size("item_words")) & (F.col("n_same") * 100 >= F.col("n_words") * percent)
-    start = F.col("shift") + F.col("first") + F.col("head")
-    return m.where(whole | part).select(F.col("id").alias(key), F.col("item").alias(item), start.alias("start"), "n_words", "n_same").distinct()
+    m = m.select("id", "item", F.size("item_words").alias("item_size"), "shift", "first", "places", "same")
+    m = _stretches(m, percent).withColumn("n_words", F.col("until") - F.col("since"))
+    m = m.withColumn("n_same", F.aggregate(F.slice("same", F.col("since") + 1, F.col("n_words")), F.lit(0), lambda x, y: x + y))
+    leak = (F.col("n_words") >= min_words) | (F.col("n_same") * 100 >= F.col("item_size") * percent)
+    start = F.col("shift") + F.col("first") + F.col("since")
+    return m.where(leak).select(F.col("id").alias(key), F.col("item").alias(item), start.alias("start"), "n_words", "n_same").distinct()

@@ -155,6 +155,20 @@ def test_leaks_survive_substitutions(spark):
     assert decontamination.find_leaks(docs.limit(0), tests).isEmpty() and decontamination.find_leaks(docs, tests.limit(0)).isEmpty()
 
 
+def test_long_copied_passages_are_leaks_whatever_their_share(spark):
+    rng = random.Random(11)
+    item = _text(rng, 250).split()
+    item[5] = item[240] = "the"
+    part = ["the" if i in (5, 240) else w if 60 <= i < 160 else f"x{i}" for i, w in enumerate(item)]
+    two = [w if i < 20 or i >= 220 else f"x{i}" for i, w in enumerate(item)]
+    # Twelve equal words make a stretch of 14 only together with the one before the gap.
+    short = [w if i == 98 or 100 <= i < 112 else f"x{i}" for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([part, two, short, item[30:42]])], "doc_id long, text string")
+    tests = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = sorted((r.doc_id, r.start, r.n_words, r.n_same) for r in decontamination.find_leaks(docs, tests).collect())
+    assert got == [(0, 60, 100, 100), (1, 0, 20, 20), (1, 220, 30, 30), (2, 98, 14, 13)]
+
+
 def test_repeated_lines_go_but_one(spark):
     a, b = "Released under the terms of version 2 of this licence", "a line of its own with several words"
     texts = [f"{a}\n{b}", f"one two\n{a.upper()}!\n", f"{a.replace('2', '3')}\none two", None, ""]
