@@ -179,6 +179,24 @@ def test_repeated_lines_go_but_one(spark):
     assert left == {0: texts[0], 1: "one two\n", 2: "one two", 3: None, 4: ""}
 
 
+def test_lines_with_a_few_changed_letters_are_repeats(spark):
+    rng = random.Random(21)
+    pairs = []
+    for n_words in [5, 6, 8, 10, 15, 20, 40, 80, 200] * 4:
+        line = _text(rng, n_words)
+        changed = list(line)
+        # Evenly spread edits leave the shortest common pieces.
+        edits = len(line) // 10 if len(line) < lines.SHORT else max(1, len(line) // 25)
+        for i in range(edits):
+            at = (2 * i + 1) * len(line) // (2 * edits)
+            changed[at + (line[at] == " ")] = "z"
+        pairs.append((line, "".join(changed)))
+    pairs.append(("ha ho " * 300, "ha ho " * 150 + "hz ho " + "ha ho " * 149))
+    rows = [(2 * i + j, t) for i, pair in enumerate(pairs) for j, t in enumerate(pair)]
+    dropped = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.first_doc) for r in dropped.collect()) == [(2 * i + 1, 2 * i) for i in range(len(pairs))]
+
+
 def test_permutation_hits_every_slot_once():
     for size in (1, 2, 3, 17, 1000, 4097):
         assert sorted(training_order.permuted(np.arange(size), size, 3)) == list(range(size))
