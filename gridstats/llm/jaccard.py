@@ -88,10 +88,17 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     are separate rows with the same key. A row without a key belongs to the
     group of a row with an equal set, if there is one.
     """
+    return _grouped(docs, key, text, n, percent).select(key, "n_shingles", "component_id")
+
+
+def _grouped(docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
+    """The near duplicates with ``_text``, a hash of the row's text, and ``_component``, which only one group has."""
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     share = min(1.0, 2 * (100 - percent) / 100)
     upto = min(2**63 - 1, int(share * 2**64) - 2**63)
 
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in small_batches(batches):
@@ -103,11 +110,11 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                 sizes.append(len(grams))
                 counted.append(None if node is None or node in seen else grams[grams <= upto])
                 seen.add(node)
-            columns = [batch.column("id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(counted, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "node", "size", "grams"])
+            columns = [batch.column("id"), batch.column("hash"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(counted, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "node", "size", "grams"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    sets = materialize(rows.mapInArrow(summarise, f"id {kind}, node long, size int, grams array<long>"))
+    sets = materialize(hashed.mapInArrow(summarise, f"id {kind}, hash long, node long, size int, grams array<long>"))
 
     owners = sets.where("grams is not null").select("node", F.explode("grams").alias("gram")).groupBy("gram")
     owners = owners.agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
@@ -135,22 +142,33 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = materialize(labelled.select("node", "id", "component"))
     smallest = materialize(labelled.groupBy("component").agg(F.min("id").alias("component_id")))
-    names = materialize(labelled.join(smallest, "component").select("node", "component_id"))
+    names = materialize(labelled.join(smallest, "component").select("node", "component", "component_id"))
     return sets.join(names, "node", "left").select(
-        F.col("id").alias(key), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+        F.col("id").alias(key),
+        F.col("size").cast("long").alias("n_shingles"),
+        F.coalesce("component_id", "id").alias("component_id"),
+        F.col("hash").alias("_text"),
+        F.col("component").alias("_component"),
     )
 
 
 def without_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, the one with the smallest key, of each group.
 
-    Rows that repeat a key and text become one. Rows without a key stay.
+    Rows that repeat a key are judged each by its own text, and those that
+    repeat key and text become one. Rows without a key stay.
     """
-    groups = near_duplicates(docs, key=key, text=text, n=n, percent=percent)
-    dropped = materialize(groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_dropped")).distinct())
+    groups = materialize(_grouped(docs, key, text, n, percent))
+    dropped = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_dropped"), "_text")
     repeats = groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
     repeats = materialize(repeats.select(F.col(key).alias("_dropped")))
-    kept = docs.join(dropped, docs[key] == F.col("_dropped"), "left_anti")
+    if not repeats.isEmpty():
+        # Near copies under one key: the text with the smallest hash stays.
+        same = groups.where(F.col(key) == F.col("component_id")).join(repeats, F.col(key) == F.col("_dropped"), "left_semi")
+        first = same.where("_component is not null").groupBy("_component").agg(F.min("_text").alias("_first"))
+        dropped = dropped.unionByName(same.join(first, "_component").where("_text <> _first").select(F.col(key).alias("_dropped"), "_text"))
+    dropped = materialize(dropped.distinct())
+    kept = docs.join(dropped, (docs[key] == F.col("_dropped")) & (F.xxhash64(docs[text]) == F.col("_text")), "left_anti")
     if repeats.isEmpty():
         return kept
     once = kept.join(repeats, docs[key] == F.col("_dropped"), "left_anti")

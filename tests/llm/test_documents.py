@@ -71,6 +71,14 @@ def test_one_document_of_each_group_stays(spark, docs, rows):
     assert sorted(r.doc_id for r in kept.collect()) == want
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    rng = random.Random(2)
+    a, b, c = (_text(rng, 60) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (5, a), (5, b), (6, c), (6, f"{c} end")], "doc_id long, text string")
+    kept = sorted(map(tuple, jaccard.without_duplicates(docs).collect()))
+    assert kept[:2] == [(1, a), (5, b)] and [i for i, _ in kept[2:]] == [6]
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     ids = spark.range(4000).withColumnRenamed("id", "doc_id")
     now, grown = (sharding.shard_of(F.col("doc_id"), sharding.cluster(2, 4, 5, k)) for k in (0, 1))
