@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Characters of scripts written without spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+#: A word as above, or a single character of those scripts.
+WORD_OR_SIGN = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+"
 
 
 def word_count(text: Column) -> Column:

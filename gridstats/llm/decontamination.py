@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.llm.columns import WORD
+from gridstats.llm.columns import WORD_OR_SIGN
 from gridstats.session import materialize
 
 #: Masks over neighbouring words; only positions marked 1 are hashed.
@@ -20,9 +20,12 @@ BROADCAST_SEEDS = 1_000_000
 
 
 def words(text: Column) -> Column:
-    """Lower-case words without punctuation at their ends; none for a null text."""
+    """Lower-case words without punctuation at their ends; none for a null text.
+
+    Each character of a script without spaces between words is a word.
+    """
     bare = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\x20\x09-\x0D]+", "")
-    return F.coalesce(F.regexp_extract_all(bare, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.regexp_extract_all(bare, F.lit(WORD_OR_SIGN), F.lit(0)), F.array().cast("array<string>"))
 
 
 def _seeds(hashes: Column, mask: str) -> Column:

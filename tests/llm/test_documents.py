@@ -205,6 +205,16 @@ def test_lines_with_a_few_changed_letters_are_repeats(spark):
     assert sorted((r.doc_id, r.first_doc) for r in dropped.collect()) == [(2 * i + 1, 2 * i) for i in range(len(pairs))]
 
 
+def test_scripts_without_spaces_have_words(spark):
+    # Made-up strings of Han characters.
+    rng = random.Random(8)
+    item, other = ("".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(30)) for _ in range(2))
+    docs = spark.createDataFrame([(0, item), (1, item), (2, f"{other}{item}")], "doc_id long, text string")
+    leaks = decontamination.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.start, r.n_same) for r in leaks.collect()) == [(0, 0, 30), (1, 0, 30), (2, 30, 30)]
+    assert [tuple(r) for r in lines.repeated_lines(docs).collect()] == [(1, 0, 0, 0)]
+
+
 def test_permutation_hits_every_slot_once():
     for size in (1, 2, 3, 17, 1000, 4097):
         assert sorted(training_order.permuted(np.arange(size), size, 3)) == list(range(size))
