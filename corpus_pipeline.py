@@ -31,9 +31,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(materialize(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    """Drops documents that hold a passage of the benchmark, those without an id too."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    leaks = decontamination.find_leaks(keyed, read_table(spark, folder, "benchmark"), key="_row")
+    return keyed.join(materialize(leaks.select("_row").distinct()), "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

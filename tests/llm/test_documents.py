@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridstats.llm import decontamination, jaccard, language, lines, mixing, quality, sharding, tokens, training_order
 from gridstats.llm.columns import word_count
 
@@ -187,6 +188,15 @@ def test_repeated_lines_go_but_one(spark):
     assert left == {0: texts[0], 1: "one two\n", 2: "one two", 3: None, 4: ""}
 
 
+def test_benchmark_passages_go_from_rows_without_an_id(spark, scratch):
+    rng = random.Random(6)
+    item, clean = _text(rng, 40), _text(rng, 40)
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean), (2, None)], "doc_id long, text string")
+    left = corpus_pipeline.decontaminate(spark, docs, scratch)
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [(None, clean), (1, clean), (2, None)]))
+
+
 def test_lines_with_a_few_changed_letters_are_repeats(spark):
     rng = random.Random(21)
     pairs = []
