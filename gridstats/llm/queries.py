@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstats.llm import decontamination, jaccard, language, lines, mixing, quality, sharding, tokens, training_order
+from gridstats.llm import decontamination, divergence, jaccard, language, lines, mixing, quality, sharding, tokens, training_order
 from gridstats.llm.columns import word_count
 from gridstats.llm.vocabulary import rank_encoder
 from gridstats.session import fresh_path
@@ -105,3 +105,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix_sources(docs, word_count(F.col("text")))
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What sets each source apart from the others of its language: ``lang, source, part, item, value, rank``."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
