@@ -51,15 +51,19 @@ def cell_counts_fine(spark: SparkSession, folder: str) -> DataFrame:
     return dense_counts(t.grid("fine"), counts)
 
 
-def cell_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+def daily_cell_counts(t: Tables) -> DataFrame:
     """Accident points per city cell and incident day: ``cell_id, day, count``."""
-    t = Tables(spark, folder)
     pts = t.category_points("accidents").where(F.col("datetime").isNotNull())
     pts = pts.select("id", "x", "y", incident_day("datetime").alias("day"))
     placed = points_in_grids(pts, [t.layer("city")])
     return placed.groupBy("cell_id", "day").agg(F.count(F.lit(1)).alias("count"))
 
 
+def cell_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accident points per city cell and incident day: ``cell_id, day, count``."""
+    return daily_cell_counts(Tables(spark, folder))
+
+
 def category_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Counts per city cell for each category side by side, zeros included."""
     t = Tables(spark, folder)

@@ -524,6 +524,23 @@ SELECT c.id, coalesce(g.x, n.x) AS x, coalesce(g.y, n.y) AS y,
   CASE WHEN g.id IS NOT NULL THEN 'geocode' WHEN n.id IS NOT NULL THEN 'caller' END AS source
 FROM cards c LEFT JOIN ranked g ON g.id = c.id AND g.k = 1 LEFT JOIN near n ON n.id = c.id"""
 
+DAILY_COUNTS_NOWCAST_SQL = """
+WITH latest AS (SELECT max(CAST(createddatetime AS DATE)) AS l FROM cards),
+delays AS (
+    SELECT CAST(datetime AS DATE) AS day, greatest(CAST(createddatetime AS DATE) - CAST(datetime AS DATE), 0) AS delay
+    FROM cards
+    WHERE datetime IS NOT NULL AND contains(addresstext, 'Казань') AND id IN (SELECT cardid FROM card_sufferers)
+),
+recent AS (SELECT l, l - CAST(i AS INTEGER) AS day, i AS passed FROM latest, range(21) AS r(i)),
+found AS (
+    SELECT day,
+        (SELECT count(*) FROM delays d WHERE d.day = r.day) AS known,
+        (SELECT count(*) FILTER (delay <= passed) / nullif(count(*), 0)::DOUBLE FROM delays d WHERE d.day <= l - 21) AS share
+    FROM recent r
+)
+SELECT day, known, share, known / nullif(share, 0) AS expected FROM found
+"""
+
 QUERIES = {
     "card_locations": CARD_LOCATIONS_SQL,
     "parse_coordinates": PARSE_COORDINATES_SQL,
@@ -580,6 +597,7 @@ QUERIES = {
     "clustering_report": CLUSTERING_REPORT_SQL,
     "geocode_quality_report": GEOCODE_QUALITY_REPORT_SQL,
     "sufferer_daily_counts": SUFFERER_DAILY_COUNTS_SQL,
+    "daily_counts_nowcast": DAILY_COUNTS_NOWCAST_SQL,
     "sufferer_incident_listing": SUFFERER_INCIDENT_LISTING_SQL,
     "streaming_cell_counts": CELL_COUNTS_SQL,
     "streaming_daily_counts": SUFFERER_DAILY_COUNTS_SQL,
