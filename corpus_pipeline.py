@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridstats.llm import decontamination, jaccard, mixing, quality
 from gridstats.llm.columns import word_count
 from gridstats.llm.queries import order_documents
-from gridstats.session import materialize
+from gridstats.session import materialize, settle
 from gridstats.sources.tables import read_table
 
 
@@ -32,9 +32,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark, those without an id too."""
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    leaks = decontamination.find_leaks(keyed, read_table(spark, folder, "benchmark"), key="_row")
-    return keyed.join(materialize(leaks.select("_row").distinct()), "_row", "left_anti").select(docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    benchmark = read_table(spark, folder, "benchmark")
+    keyed = docs.select(row.alias("row"), "text")
+    leaks = settle(lambda: decontamination.find_leaks(keyed, benchmark, key="row").select("row").distinct())
+    return docs.join(leaks, F.xxhash64(docs["doc_id"], docs["text"]) == leaks["row"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
