@@ -66,21 +66,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 def linked_groups(entries: DataFrame, may_link: Callable[[str, str], Column], verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node, component`` over all links between nodes that share a bucket.
 
-    ``entries`` has ``bucket, node`` and whatever ``may_link(x, y)`` needs to
-    rule out a pair of aliases ``x`` and ``y``; ``verify`` gets distinct
+    ``entries`` has ``bucket, node, typical`` and whatever ``may_link(x, y)``
+    needs to rule out a pair of aliases ``x`` and ``y``; ``verify`` gets distinct
     pairs ``a, b`` and returns the linked ones.
 
     Large groups of near copies fill whole buckets, and only their
     connection matters. So each node is first compared with one leader per
-    bucket. Buckets differ in their leaders, since one that is far from the
-    rest would leave the group in pieces. Then all pairs of a bucket whose
+    bucket, the most ``typical`` one. Copies that differ from each other by too
+    much still resemble what they were copied from, so a typical leader joins
+    nearly all of a group, and the pairs left grow with it and not with its
+    square. Among equally typical nodes buckets differ in their leaders, since
+    one that is far from the rest would leave the group in pieces. Then all pairs of a bucket whose
     nodes are still in different components are compared, which leaves out no
     link that could join two components. Nodes without a link are not returned.
     """
     entries = materialize(entries)
     fields = [F.col(c) for c in entries.columns if c != "bucket"]
     turn = F.xxhash64("node", F.pmod(F.xxhash64("bucket"), F.lit(LEADERS)))
-    leaders = materialize(entries.groupBy("bucket").agg(F.min_by(F.struct(*fields), turn).alias("leader")).select("bucket", "leader.*"))
+    leaders = materialize(entries.groupBy("bucket").agg(F.max_by(F.struct(*fields), F.struct("typical", turn)).alias("leader")).select("bucket", "leader.*"))
 
     def candidates(x: DataFrame, y: DataFrame, differ: Column) -> DataFrame:
         joined = x.alias("x").join(y.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & differ & may_link("x", "y"))

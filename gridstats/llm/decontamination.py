@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.llm.columns import WORD_OR_SIGN
+from gridstats.llm.components import marked
 from gridstats.session import materialize
 
 #: Masks over neighbouring words; only positions marked 1 are hashed.
@@ -134,7 +135,7 @@ def find_leaks(
     hits = materialize(hits.agg(F.sort_array(F.collect_set("item_place")).alias("places")))
 
     aligned = hits.join(tests.withColumnRenamed("id", "test"), "test")
-    aligned = aligned.join(rows.select("id", "text"), "id").withColumn("words", words(F.col("text")))
+    aligned = aligned.join(marked(rows, hits, "id"), "id").withColumn("words", words(F.col("text")))
     first = F.greatest(F.lit(0), -F.col("shift"))
     length = F.least(F.size("item_words"), F.size("words") - F.col("shift")) - first
     there = F.slice("words", F.col("shift") + F.col("first") + 1, F.col("length"))

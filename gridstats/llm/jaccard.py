@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.llm.components import linked_groups, marked
-from gridstats.session import materialize
+from gridstats.session import materialize, settle
 
 #: Longs in the sketch of a set for the suffix filter.
 SKETCH = 4
@@ -88,7 +88,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     are separate rows with the same key. A row without a key belongs to the
     group of a row with an equal set, if there is one.
     """
-    return _grouped(docs, key, text, n, percent).select(key, "n_shingles", "component_id")
+    return settle(lambda: _grouped(docs, key, text, n, percent).select(key, "n_shingles", "component_id"))
 
 
 def _grouped(docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
@@ -158,7 +158,7 @@ def without_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     Rows that repeat a key are judged each by its own text, and those that
     repeat key and text become one. Rows without a key stay.
     """
-    groups = materialize(_grouped(docs, key, text, n, percent))
+    groups = settle(lambda: _grouped(docs, key, text, n, percent))
     dropped = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_dropped"), "_text")
     repeats = groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
     repeats = materialize(repeats.select(F.col(key).alias("_dropped")))
@@ -176,17 +176,19 @@ def without_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
 
 
 def _prefix_entries(texts: DataFrame, percent: int) -> DataFrame:
-    """``bucket, node, size, place`` and the sketch: the prefix n-grams that several sets share."""
+    """``bucket, node, size, typical, place`` and the sketch: the prefix n-grams that several sets share."""
     about = ["node", "size", *[c for c in texts.columns if c.startswith("bits")]]
     grams = texts.select("node", F.explode("grams").alias("gram"))
     shared = materialize(grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1"))
-    ranked = grams.join(shared, "gram").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("df", "gram"))).alias("shared"))
-    ranked = ranked.join(texts.select(*about), "node")
+    ranked = grams.join(shared, "gram").groupBy("node")
+    ranked = ranked.agg(F.sort_array(F.collect_set(F.struct("df", "gram"))).alias("shared"), F.sum(F.log("df")).alias("common"))
+    # The text that others were copied from has the fewest n-grams of its own.
+    ranked = ranked.join(texts.select(*about), "node").withColumn("typical", F.col("common") / F.col("size"))
     # N-grams of no other set come first and join nothing, so the shared ones start after them.
     ranked = ranked.withColumn("alone", F.col("size") - F.size("shared"))
     prefix = F.slice("shared", F.lit(1), F.greatest(F.lit(0), _prefix(F.col("size"), percent) - F.col("alone")))
-    entries = ranked.select(*about, "alone", F.posexplode(prefix).alias("at", "g"))
-    return entries.select(F.col("g.gram").alias("bucket"), *about, (F.col("alone") + F.col("at")).alias("place"))
+    entries = ranked.select(*about, "typical", "alone", F.posexplode(prefix).alias("at", "g"))
+    return entries.select(F.col("g.gram").alias("bucket"), *about, "typical", (F.col("alone") + F.col("at")).alias("place"))
 
 
 def _may_link(percent: int):

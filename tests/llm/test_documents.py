@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gridstats import session
 from gridstats.llm import decontamination, jaccard, language, lines, mixing, quality, sharding, tokens, training_order
 from gridstats.llm.columns import word_count
 
@@ -249,3 +250,38 @@ def test_training_order_round_trip(spark, docs, rows, scratch):
             part = record[d.start : d.start + d.n_tokens]
             assert bytes(part[part != 999].astype(np.uint8)) in next(t for i, t, *_ in rows if i == d.id).encode()
     assert sizes == {i: len(t.encode()) + 1 for i, t, *_ in rows if t}
+
+
+def test_candidates_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    """Copies of one text that mostly differ too much from each other."""
+    rng = random.Random(12)
+    base = [_text(rng, 1) for _ in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 401):
+        w = list(base)
+        for at in rng.sample(range(150), 3):
+            w[at] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(w)))
+    compared = []
+    verified = jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    for n in (200, 400):
+        groups = jaccard.near_duplicates(spark.createDataFrame(rows[: n + 1], "doc_id long, text string"))
+        assert {r.component_id for r in groups.collect()} == {0}
+    assert sum(compared[2:]) < 2.5 * sum(compared[:2]) and sum(compared) < 3000
+
+
+def test_staged_tables_go_once_a_result_is_written(spark):
+    session.settle(lambda: session.materialize(spark.range(3)))
+    before = set(os.listdir(session.shared_dir(spark)))
+    inner = []
+    kept = session.settle(lambda: inner.append(session.materialize(spark.range(5))) or inner[0].where("id > 1"))
+    assert len(set(os.listdir(session.shared_dir(spark))) - before) == 1 and kept.count() == 3
+
+
+def test_columns_named_like_the_ones_a_stage_uses_stay(spark, scratch):
+    rng = random.Random(6)
+    item, clean = _text(rng, 40), _text(rng, 40)
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, item, "a", 1), (2, clean, "keep", 2)], "doc_id long, text string, _row string, row int")
+    assert [tuple(r) for r in corpus_pipeline.decontaminate(spark, docs, scratch).collect()] == [(2, clean, "keep", 2)]
