@@ -15,18 +15,35 @@ LEADERS = 8
 BITMAP = 2**20
 
 
+def _tested(rows: DataFrame, keys: DataFrame, names: list[str], how: str) -> DataFrame:
+    """``rows`` with ``maybe``: whether the bitmap of the hashed ``keys`` has the row's own."""
+    h = F.xxhash64(*names)
+    word, bit = F.pmod(h, F.lit(BITMAP)), F.shiftrightunsigned(h, 58).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(one).alias("bits"))
+    tested = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", how)
+    return tested.withColumn("maybe", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False)))
+
+
 def marked(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """``rows`` without most of those whose ``key`` is not in ``wanted``, and with all others.
 
     A bitmap of hashed keys is tested where the rows are read, so that the
     texts of the rest are never shuffled.
     """
-    h = F.xxhash64(key)
-    word, bit = F.pmod(h, F.lit(BITMAP)), F.shiftrightunsigned(h, 58).cast("int")
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(one).alias("bits"))
-    tested = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
-    return tested.where(F.getbit("bits", bit) == 1).select(rows.columns)
+    return _tested(rows, wanted, [key], "inner").where("maybe").select(rows.columns)
+
+
+def without(rows: DataFrame, gone: DataFrame, on: dict[str, Column]) -> DataFrame:
+    """``rows`` but for those whose values ``on`` are in ``gone``, which has these columns.
+
+    Rows that cannot match by the bitmap stay where they are; only the others
+    take part in the join. A null matches nothing.
+    """
+    packed = rows.select(F.struct("*").alias("_packed"), *[c.alias(name) for name, c in on.items()])
+    tested = _tested(packed, gone, list(on), "left")
+    unsure = tested.where("maybe").join(gone, list(on), "left_anti")
+    return tested.where("NOT maybe").select("_packed.*").unionByName(unsure.select("_packed.*"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.llm.components import linked_groups, marked
+from gridstats.llm.components import linked_groups, marked, without
 from gridstats.session import materialize, settle
 
 #: Longs in the sketch of a set for the suffix filter.
@@ -168,11 +168,11 @@ def without_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
         first = same.where("_component is not null").groupBy("_component").agg(F.min("_text").alias("_first"))
         dropped = dropped.unionByName(same.join(first, "_component").where("_text <> _first").select(F.col(key).alias("_dropped"), "_text"))
     dropped = materialize(dropped.distinct())
-    kept = docs.join(dropped, (docs[key] == F.col("_dropped")) & (F.xxhash64(docs[text]) == F.col("_text")), "left_anti")
+    kept = without(docs, dropped, {"_dropped": F.col(key), "_text": F.xxhash64(text)})
     if repeats.isEmpty():
         return kept
-    once = kept.join(repeats, docs[key] == F.col("_dropped"), "left_anti")
-    return once.unionByName(kept.join(repeats, docs[key] == F.col("_dropped"), "left_semi").dropDuplicates([key, text]))
+    once = kept.join(repeats, kept[key] == F.col("_dropped"), "left_anti")
+    return once.unionByName(kept.join(repeats, kept[key] == F.col("_dropped"), "left_semi").dropDuplicates([key, text]))
 
 
 def _prefix_entries(texts: DataFrame, percent: int) -> DataFrame:
