@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridstats.llm import decontamination, jaccard, mixing, quality
 from gridstats.llm.columns import word_count
+from gridstats.llm.components import without
 from gridstats.llm.queries import order_documents
 from gridstats.session import materialize, settle
 from gridstats.sources.tables import read_table
@@ -36,7 +37,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     benchmark = read_table(spark, folder, "benchmark")
     keyed = docs.select(row.alias("row"), "text")
     leaks = settle(lambda: decontamination.find_leaks(keyed, benchmark, key="row").select("row").distinct())
-    return docs.join(leaks, F.xxhash64(docs["doc_id"], docs["text"]) == leaks["row"], "left_anti")
+    return without(docs, leaks, {"row": row})
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
