@@ -10,6 +10,8 @@ from gridstats.session import materialize
 
 #: Source tables up to this many rows are broadcast (about 50 bytes a row).
 BROADCAST_SOURCES = 200_000
+#: Draws that are tried for each source; the one nearest to its target counts.
+DRAWS = 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: float = 3.0) -> DataFrame:
@@ -52,23 +54,36 @@ def mix_sources(
     """``doc`` (all columns of the document), ``size, source_size, target, copies``.
 
     A source's rate is its target over its size. Each document is taken
-    ``floor(rate)`` times, and once more when a number hashed from ``seed``
-    and its key is below the rate's fraction. A rerun takes the same
+    ``floor(rate)`` times, and once more when a number hashed from a seed
+    and its key is below the rate's fraction. One long document can move a
+    small source far from its target, so each source tries ``DRAWS`` seeds and
+    keeps the one that comes nearest. A rerun takes the same
     documents; rows that repeat a key are taken alike. Documents of size 0
     count nothing; a source of such documents only is not taken. A null
     source is a source of its own.
     """
     sized = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[source].alias("source"), size.cast("long").alias("size"))
     totals = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats))
-    totals = totals.withColumnRenamed("source", "_source")
-    if totals.count() <= BROADCAST_SOURCES:
-        totals = F.broadcast(totals)
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size").cast("double")), F.lit(0.0))
-    rate = F.least(rate, F.lit(float(max_repeats)))
-    extra = uniform(F.col("doc")[key], F.lit(seed)) < rate - F.floor(rate)
-    return sized.join(totals, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc", "size", "source_size", "target", (F.floor(rate) + extra.cast("long")).alias("copies")
-    )
+    totals = totals.withColumn("rate", F.least(rate, F.lit(float(max_repeats)))).withColumnRenamed("source", "_source")
+    fraction = F.col("rate") - F.floor("rate")
+
+    def with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
+        return rows.join(rates, F.col("source").eqNullSafe(F.col("_source")))
+
+    def drawn(document: Column, draw: Column) -> Column:
+        return uniform(document, F.lit(seed), draw) < fraction
+
+    few = totals.count() <= BROADCAST_SOURCES
+    keys = with_rates(sized.select(F.col("doc")[key].alias("key"), "source", "size"), F.broadcast(totals) if few else totals)
+    taken = [F.sum(F.when(drawn(F.col("key"), F.lit(i)), F.col("size")).otherwise(0)) for i in range(DRAWS)]
+    missing = F.first("target") - F.floor(F.first("rate")) * F.first("source_size")
+    errors = F.array(*[F.struct(F.abs(t - missing).alias("error"), F.lit(i).alias("draw")) for i, t in enumerate(taken)])
+    chosen = keys.groupBy("_source").agg(F.array_min(errors)["draw"].alias("draw"))
+    chosen = chosen.withColumnRenamed("_source", "_of")
+    totals = materialize(totals.join(chosen, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of"))
+    copies = F.floor("rate") + drawn(F.col("doc")[key], F.col("draw")).cast("long")
+    return with_rates(sized, F.broadcast(totals) if few else totals).select("doc", "size", "source_size", "target", copies.alias("copies"))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

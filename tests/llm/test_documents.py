@@ -117,6 +117,16 @@ def test_mix_reaches_its_targets(spark):
     assert copies.count() == mixed.agg(F.sum("copies")).first()[0] and copies.columns == SCHEMA.replace(",", "").split()[::2]
 
 
+def test_small_sources_with_long_documents_come_near_their_targets(spark):
+    rng = random.Random(13)
+    sizes = [int(rng.paretovariate(1.2) * 20) for _ in range(1000)]
+    rows = [(i, "w " * n, None, f"s{i % 20}", "c") for i, n in enumerate(sizes)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), word_count(F.col("text")))
+    found = mixed.groupBy("doc.source").agg(F.first("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("size").alias("longest"))
+    for r in found.collect():
+        assert abs(r.taken - r.target) <= max(0.1 * r.target, r.longest / 2)
+
+
 def test_quality_counts_and_bands(spark):
     rng = random.Random(1)
     clean, again = _text(rng, 300), "same words here " * 100
