@@ -10,19 +10,29 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import TypeVar
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+#: Rows that a task hands back at a time.
+BATCH = 256
 OPEN, CLOSE = "<|turn|>", "<|end|>"
 #: Strings that chat templates in common use take for markup.
 CONTROL = [OPEN, CLOSE, "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"]
 _CONTROL = re.compile("|".join(map(re.escape, CONTROL)))
 _TURN = re.compile(rf"{re.escape(OPEN)}((?:\\.|[^\\\n])*)\n(.*?){re.escape(CLOSE)}", re.S)
 
-_WINDOWS = "array<struct<formatted: string, repeated: int, loss: array<struct<start: int, end: int>>>>"
+_WINDOW = "window int, formatted string, repeated int, loss array<struct<start: int, end: int>>"
+_DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
+T = TypeVar("T")
 
 
 def escape(text: str) -> str:
@@ -40,30 +50,45 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def windows(costs: list[int], keeps_first: bool, budget: int, history: int) -> Iterator[tuple[list[int], int]]:
-    """Turn numbers of each window, and how many of them earlier windows hold.
+def windows(turns: Iterable[tuple[int, bool, T]], budget: int, history: int) -> Iterator[tuple[list[T], int]]:
+    """The turns of each window, and how many of them earlier windows hold.
 
-    Every turn is new in exactly one window. From the second window on, the
-    first turn is retained if ``keeps_first``, then come the latest earlier
-    turns that fit in ``history`` tokens, then new turns up to ``budget``.
+    ``turns`` gives each turn's tokens, whether it is a system turn, and the
+    turn. Every turn is new in exactly one window. Once the first system turn
+    is past, each window begins with it. Then come the latest turns since, as
+    far as they fit in ``history`` tokens, then new turns up to ``budget``.
     History gives way to the first new turn. A turn over the budget stands
-    whole, in a window with no new turn beside it.
+    whole, in a window with no new turn beside it. No more than a window and
+    the history are held at a time.
     """
-    total = [0]
-    for c in costs:
-        total.append(total[-1] + c)
-    start = 0
-    while start < len(costs):
-        head = 1 if keeps_first and start else 0
-        room = budget - total[head]
-        back = start
-        while back > head and total[start] - total[back - 1] <= min(history, room - costs[start]):
-            back -= 1
-        end = start + 1
-        while end < len(costs) and total[end + 1] - total[back] <= room:
-            end += 1
-        yield [*range(head), *range(back, end)], head + start - back
-        start = end
+    system: list[tuple[int, T]] = []
+    recent: deque[tuple[int, T]] = deque()
+    repeated, new, used = [], [], 0
+    for cost, is_system, turn in turns:
+        if new and used + cost > budget:
+            yield repeated + new, len(repeated)
+            new = []
+        if not new:
+            used = sum(c for c, _ in system)
+            room, back = min(history, budget - used - cost), []
+            for c, earlier in reversed(recent):
+                room -= c
+                if room < 0:
+                    break
+                used += c
+                back.append(earlier)
+            repeated = [t for _, t in system] + back[::-1]
+        new.append(turn)
+        used += cost
+        if is_system and not system:
+            system.append((cost, turn))
+            recent.clear()
+        else:
+            recent.append((cost, turn))
+            while sum(c for c, _ in recent) > history:
+                recent.popleft()
+    if new:
+        yield repeated + new, len(repeated)
 
 
 def _write(turns: list[tuple[str, str]], repeated: int) -> tuple[str, int, list[tuple[int, int]]]:
@@ -77,6 +102,25 @@ def _write(turns: list[tuple[str, str]], repeated: int) -> tuple[str, int, list[
     return "".join(out), repeated, loss
 
 
+def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, Iterator[tuple]]]:
+    """The rows of each conversation, one after the other, from batches in which its rows follow each other."""
+    rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+    return groupby(rows, key=itemgetter(0))
+
+
+def _mapped(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], columns: str) -> DataFrame:
+    """What ``function`` yields for each partition: ``conv_id`` and the ``columns``."""
+    schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(columns)])
+    arrow = to_arrow_schema(schema)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = function(batches)
+        while some := list(islice(found, BATCH)):
+            yield pa.RecordBatch.from_pylist([dict(zip(arrow.names, row)) for row in some], schema=arrow)
+
+    return rows.mapInArrow(write, schema)
+
+
 def format_conversations(turns: DataFrame, token_counter: Callable[[], Callable[[str], int]], *, budget: int = 2048, history: int = 512) -> DataFrame:
     """``conv_id, window, formatted, repeated, loss``: training windows of all conversations.
 
@@ -85,29 +129,25 @@ def format_conversations(turns: DataFrame, token_counter: Callable[[], Callable[
     and texts count as empty. ``token_counter`` is called once per task and
     returns the function that counts a text's tokens.
 
+    Sorted turns stream through a task, which holds one window at a time, so
+    a conversation may be of any length.
+
     ``repeated`` is the number of leading turns that an earlier window holds
     already. ``loss`` lists the character spans to train on: each assistant
     text in the one window where it is new.
     """
 
-    @F.pandas_udf(_WINDOWS)
-    def write(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         count = token_counter()
-        for conversations in batches:
-            out = []
-            for rows in conversations:
-                said = [(r["role"] or "", r["text"] or "") for r in rows]
-                costs = [count(_write([x], 1)[0]) for x in said]
-                spans = windows(costs, said[0][0] == "system", budget, history)
-                out.append([dict(zip(("formatted", "repeated", "loss"), _write([said[i] for i in span], n))) for span, n in spans])
-            for found in out:
-                for w in found:
-                    w["loss"] = [{"start": a, "end": b} for a, b in w["loss"]]
-            yield pd.Series(out)
-
-    rows = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    grouped = turns.groupBy("conv_id").agg(rows.alias("turns"))
-    return grouped.select("conv_id", F.posexplode(write("turns")).alias("window", "w")).select("conv_id", "window", "w.*")
+        for conv_id, rows in _conversations(batches):
+            said = ((role or "", text or "") for _, role, text in rows)
+            costed = ((count(_write([x], 1)[0]), x[0] == "system", x) for x in said)
+            for at, (span, n) in enumerate(windows(costed, budget, history)):
+                formatted, repeated, loss = _write(span, n)
+                yield conv_id, at, formatted, repeated, [{"start": a, "end": b} for a, b in loss]
+
+    ordered = turns.select("conv_id", "role", "text", "turn").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return _mapped(ordered.drop("turn"), write, _WINDOW)
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -118,16 +158,20 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     under the loss mask, unescaped. ``formatted_chars`` adds up the windows.
     """
 
-    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
-    def digest(conversations: pd.Series) -> pd.DataFrame:
-        out = []
-        for found in conversations:
-            turns = [t for w in found for t in parse(w["formatted"])[w["repeated"] :]]
-            loss = "".join(unescape(w["formatted"][s["start"] : s["end"]]) for w in found for s in w["loss"])
-            said = "".join(f"{role}\n{text}\n" for role, text in turns)
-            sha = [hashlib.sha256(x.encode()).hexdigest() for x in (said, loss)]
-            out.append((len(turns), sha[0], len(loss), sha[1], sum(len(w["formatted"]) for w in found)))
-        return pd.DataFrame(out, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
-
-    rows = F.sort_array(F.collect_list(F.struct("window", "formatted", "repeated", "loss")))
-    return formatted.groupBy("conv_id").agg(rows.alias("w")).select("conv_id", digest("w").alias("d")).select("conv_id", "d.*")
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for conv_id, rows in _conversations(batches):
+            said, loss = hashlib.sha256(), hashlib.sha256()
+            n_turns = loss_chars = formatted_chars = 0
+            for _, formatted, repeated, spans in rows:
+                for role, text in parse(formatted)[repeated:]:
+                    said.update(f"{role}\n{text}\n".encode())
+                    n_turns += 1
+                for s in spans:
+                    text = unescape(formatted[s["start"] : s["end"]])
+                    loss.update(text.encode())
+                    loss_chars += len(text)
+                formatted_chars += len(formatted)
+            yield conv_id, n_turns, said.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+    ordered = formatted.select("conv_id", "formatted", "repeated", "loss", "window").repartition("conv_id").sortWithinPartitions("conv_id", "window")
+    return _mapped(ordered.drop("window"), digest, _DIGEST)
