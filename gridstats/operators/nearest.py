@@ -10,7 +10,7 @@ from gridstats.session import materialize
 #: Cells are split up to this many times, into a quarter of their width each time.
 SPLITS = 10
 #: Pairs of positions that are compared one by one at the end.
-DIRECT_PAIRS = 30_000_000
+DIRECT_PAIRS = 1_000_000
 
 
 def _squared(dx: Column, dy: Column) -> Column:
