@@ -150,12 +150,16 @@ def format_conversations(turns: DataFrame, token_counter: Callable[[], Callable[
     return _mapped(ordered.drop("turn"), write, _WINDOW)
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
+def conversation_digests(formatted: DataFrame, *, in_order: bool = False) -> DataFrame:
     """What the windows of each conversation hold, read back from their text.
 
     ``n_turns`` and ``turns_sha256`` cover each turn once (role, line break,
     text, line break). ``loss_chars`` and ``loss_sha256`` cover all text
     under the loss mask, unescaped. ``formatted_chars`` adds up the windows.
+
+    With ``in_order``, ``formatted`` comes straight from
+    ``format_conversations``, which leaves each conversation's windows in one
+    partition and in order, so they are not shuffled again.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -173,5 +177,6 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 formatted_chars += len(formatted)
             yield conv_id, n_turns, said.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    ordered = formatted.select("conv_id", "formatted", "repeated", "loss", "window").repartition("conv_id").sortWithinPartitions("conv_id", "window")
-    return _mapped(ordered.drop("window"), digest, _DIGEST)
+    if not in_order:
+        formatted = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "window")
+    return _mapped(formatted.select("conv_id", "formatted", "repeated", "loss"), digest, _DIGEST)

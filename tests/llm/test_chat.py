@@ -31,7 +31,10 @@ def test_windows_come_while_turns_are_read():
 def test_a_long_conversation_keeps_its_order(spark):
     rows = [(n, i, ("user", "assistant")[i % 2], f"turn {i}") for n, size in ((1, 12000), (None, 3)) for i in range(size)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
-    found = {r.conv_id: r for r in conversation_digests(format_conversations(turns, lambda: len, budget=400, history=100)).collect()}
+    formatted = format_conversations(turns, lambda: len, budget=400, history=100)
+    digests = conversation_digests(formatted.repartition(3)).collect()
+    assert sorted(map(str, digests)) == sorted(map(str, conversation_digests(formatted, in_order=True).collect()))
+    found = {r.conv_id: r for r in digests}
     for n, size in ((1, 12000), (None, 3)):
         said = "".join(f"{role}\n{text}\n" for c, _, role, text in rows if c == n)
         assert (found[n].n_turns, found[n].turns_sha256) == (size, hashlib.sha256(said.encode()).hexdigest())
