@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gridstats.sources.tables import read_table
+
+#: Micro-batches that the files of one table are spread over at most.
+TABLE_BATCHES = 8
+
 
 def file_stream(
     spark: SparkSession,
@@ -33,8 +40,14 @@ def file_stream(
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
     """One table of a folder as a stream, whether it is a single file or a
-    folder of part files. ``schema`` is the table's."""
-    return file_stream(spark, table_pattern(folder, name), schema)
+    folder of part files. ``schema`` is the table's.
+
+    Every micro-batch reads the static tables that the stream is joined with
+    and rewrites the result. So a table of many files comes in larger batches
+    and not in more of them.
+    """
+    files = len(read_table(spark, folder, name).inputFiles())
+    return file_stream(spark, table_pattern(folder, name), schema, files_per_batch=max(1, math.ceil(files / TABLE_BATCHES)))
 
 
 def table_pattern(folder: str, name: str) -> str:

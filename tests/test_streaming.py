@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridstats.plans.common import Tables, counts_in, dense_counts
 from gridstats.plans.daily import sufferer_daily_counts
 from gridstats.streaming.cell_counts import card_cells, count_stream, read_cell_counts, start_cell_counts
-from gridstats.streaming.common import file_stream, run_available
+from gridstats.streaming.common import TABLE_BATCHES, file_stream, run_available, table_stream
 from gridstats.streaming.daily_counts import daily_stream, start_daily_counts
 from gridstats.streaming.geocode_ingest import read_ingested, start_geocode_ingest
 
@@ -155,3 +155,13 @@ def test_tables_stored_as_folders_give_the_same_results(spark, data_dir, scratch
         key = [c for c in columns if c not in ("gi_star_z", "spot")]
         got, want = (x.sort_values(key).reset_index(drop=True) for x in (got, want))
         pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-9)
+
+
+def test_many_files_come_in_few_batches(spark, data_dir, scratch):
+    tables = _as_folder(os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "tables"), 3 * TABLE_BATCHES, False)
+    cards = spark.read.parquet(f"{tables}/cards.parquet")
+    sizes = []
+    stream = table_stream(spark, tables, "cards", cards.schema).writeStream.option("checkpointLocation", os.path.join(scratch, "ckpt"))
+    run_available(stream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True).start())
+    assert sum(sizes) == cards.count()
+    assert 1 < len(sizes) <= TABLE_BATCHES
