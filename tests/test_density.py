@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+from gridstats.operators import pairs
 from gridstats.operators.density import density_clusters
 from gridstats.operators.pairs import near_totals
 from gridstats.plans.common import Tables
@@ -59,3 +60,18 @@ def test_near_totals_equal_all_distances(spark, direct):
             if np.sqrt((a - c) ** 2 + (b - d) ** 2) <= 0.01:
                 want[a, b, label] = want.get((a, b, label), 0) + n
     assert got == want
+
+
+def test_near_targets_are_added_up_and_not_written(spark, monkeypatch):
+    written, materialize = [], pairs.materialize
+
+    def counted(df):
+        table = materialize(df)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(pairs, "materialize", counted)
+    xy = np.random.default_rng(4).uniform(0, 0.02, (400, 2)).tolist()
+    df = spark.createDataFrame([(*p, 0, 1) for p in xy], "x double, y double, label int, n long")
+    assert near_totals(df.select("x", "y"), df, 0.01).agg({"n": "sum"}).first()[0] > 40_000
+    assert max(written) <= 9 * len(xy)
