@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstats.session import materialize
@@ -17,33 +21,84 @@ def scan_zones(cells: DataFrame, weights: DataFrame) -> DataFrame:
     return alone.withColumn("zone_cells", F.lit(1).cast("long")).unionByName(wide.join(sizes, "cell_id"))
 
 
-def _windows(counts: DataFrame, n: int, max_days: int) -> DataFrame:
-    """``run, cell_id, zone_cells, start, days, observed, expected, llr`` of all windows that can be a zone's best.
+def shuffled_counts(placed: DataFrame, permutations: int, seed: int = 0) -> DataFrame:
+    """``run, cell_id, t, n``: incidents per cell and day as they are (run 0), and after each of ``permutations`` shuffles of their days.
+
+    ``placed`` has ``cell_id, t``, a row per incident. A shuffle leaves every
+    cell and every day its number of incidents, and which of them meet is
+    chance. So each cell in turn draws its incidents from the days that are
+    left, and no incident is copied for a shuffle. A task holds the totals of
+    cells and days. Up to a billion incidents can be drawn from.
+    """
+    counts = materialize(placed.groupBy("cell_id", "t").agg(F.count("*").alias("n")))
+
+    def totals(key: str) -> DataFrame:
+        sums = counts.groupBy(key).agg(F.sum("n").alias("n"))
+        return F.broadcast(sums.agg(F.sort_array(F.collect_list(F.struct(key, "n"))).alias(key)))
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples():
+                rng, left = np.random.default_rng([seed, r.run]), np.array(r.on_day)
+                for part in np.array_split(np.arange(len(r.cells)), len(r.cells) // 1000 + 1):
+                    drawn = np.zeros((len(part), len(left)), dtype="int64")
+                    for row, size in zip(drawn, r.in_cell[part]):
+                        row[:] = rng.multivariate_hypergeometric(left, size, method="marginals")
+                        left -= row
+                    cell, day = np.nonzero(drawn)
+                    yield pd.DataFrame({"run": r.run, "cell_id": r.cells[part][cell], "t": r.days[day], "n": drawn[cell, day]})
 
-    These start and end on days with incidents in the zone: a longer window
-    without more of them expects as many or more.
+    runs = counts.sparkSession.range(1, permutations + 1).crossJoin(totals("cell_id")).crossJoin(totals("t")).where(F.size("t") > 0)
+    runs = runs.selectExpr("int(id) AS run", "cell_id.cell_id AS cells", "cell_id.n AS in_cell", "t.t AS days", "t.n AS on_day")
+    dealt = runs.mapInPandas(draw, "run int, cell_id long, t int, n long")
+    return counts.select(F.lit(0).alias("run"), "cell_id", "t", "n").unionByName(dealt)
+
+
+def _strongest(days: dict[str, np.ndarray], n: int, max_days: int) -> tuple[int, int, int, float, float]:
+    """``start, days, observed, expected, llr`` of a zone's best window; ``llr`` is 0 where nothing exceeds the expected.
+
+    ``days`` has the zone's days with incidents in order. Windows start and end
+    on these: a longer one without more incidents expects as many or more.
     """
-    zone = Window.partitionBy("run", "cell_id", "zone_cells")
-    so_far = zone.orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    summed = counts.withColumns({"held": F.sum("n").over(so_far), "total": F.sum("n").over(zone)})
-    ends = F.collect_list(F.struct("t", "held", "until")).over(zone.orderBy("t").rangeBetween(0, max_days - 1))
-    spans = summed.withColumn("ends", ends).select("run", "cell_id", "zone_cells", "t", "n", "held", "before", "total", F.explode("ends").alias("end"))
-    o = (F.col("end.held") - F.col("held") + F.col("n")).alias("observed")
-    e = (F.col("total") * (F.col("end.until") - F.col("before")) / n).alias("expected")
-    spans = spans.select("run", "cell_id", "zone_cells", F.col("t").alias("start"), (F.col("end.t") - F.col("t") + 1).alias("days"), o, e)
-    return spans.where("observed > expected").withColumn("llr", F.round(_gain(F.col("observed"), F.col("expected"), n), 9)).where("llr > 0")
+    t, held = days["t"], np.cumsum(days["n"])
+    end = np.arange(len(t)) + np.arange(min(max_days, len(t)))[:, None]
+    start = np.broadcast_to(np.arange(len(t)), end.shape)[end < len(t)]
+    end = end[end < len(t)]
+    o = held[end] - held[start] + days["n"][start]
+    e = held[-1] * (days["until"][end] - days["before"][start]) / n
+    fits = (t[end] - t[start] < max_days) & (o > e)
+    start, end, o, e = start[fits], end[fits], o[fits], e[fits]
+    # Where a window holds all incidents, none are left outside it.
+    outside = np.where(o < n, n - o, 1)
+    llr = np.round(o * np.log(o / e) + np.where(o < n, outside * np.log(outside / (n - e)), 0.0), 9)
+    if not len(llr) or llr.max() <= 0:
+        return 0, 0, 0, 0.0, 0.0
+    length = t[end] - t[start] + 1
+    best = min(np.flatnonzero(llr == llr.max()), key=lambda i: (length[i], start[i]))
+    return t[start[best]], length[best], o[best], e[best], llr[best]
+
+
+def _best_windows(counts: DataFrame, n: int, max_days: int) -> DataFrame:
+    """``run, cell_id, zone_cells, start, days, observed, expected, llr``: each zone's strongest window, if any."""
 
+    @F.pandas_udf("start int, days int, observed long, expected double, llr double")
+    def strongest(t: pd.Series, n_on: pd.Series, before: pd.Series, until: pd.Series) -> pd.DataFrame:
+        zones = zip(t, n_on, before, until)
+        found = [_strongest(dict(zip(("t", "n", "before", "until"), z)), n, max_days) for z in zones]
+        return pd.DataFrame(found, columns=["start", "days", "observed", "expected", "llr"])
 
-def _gain(o: Column, e: Column, n: int) -> Column:
-    """Log likelihood ratio of ``o`` incidents of ``n`` in a window where ``e`` were expected."""
-    return o * F.log(o / e) + F.when(o < n, (n - o) * F.log((n - o) / (n - e))).otherwise(0.0)
+    zone = ["run", "cell_id", "zone_cells"]
+    days = counts.groupBy(*zone).agg(F.sort_array(F.collect_list(F.struct("t", "n", "before", "until"))).alias("d"))
+    best = days.select(*zone, strongest("d.t", "d.n", "d.before", "d.until").alias("best")).select(*zone, "best.*")
+    return best.withColumn("llr", F.round("llr", 9)).where("llr > 0")
 
 
-def outbreaks(arranged: DataFrame, cells: DataFrame, weights: DataFrame, *, max_days: int = 28) -> DataFrame:
+def outbreaks(arranged: DataFrame, cells: DataFrame, weights: DataFrame, *, held: str | None = None, max_days: int = 28) -> DataFrame:
     """The strongest outbreak of each cell, by Kulldorff's space-time permutation scan (2005).
 
     ``arranged`` has ``run, cell_id, t``, a row per incident and arrangement:
     run 0 is what happened, the others have the same days dealt out at random.
+    With ``held`` a row stands for that many incidents.
     An outbreak lies in a cell or a cell with its neighbours and lasts up to
     ``max_days``. One row per cell: ``cell_id, zone_cells, start_day, end_day,
     observed, expected, llr, p_value``. ``p_value`` is the share of arrangements
@@ -54,7 +109,7 @@ def outbreaks(arranged: DataFrame, cells: DataFrame, weights: DataFrame, *, max_
     Incidents are counted per cell and day first; windows are made of these
     counts, so their number depends on cells and days.
     """
-    counts = materialize(arranged.groupBy("run", F.col("cell_id").alias("member"), "t").agg(F.count("*").alias("n")))
+    counts = materialize(arranged.groupBy("run", F.col("cell_id").alias("member"), "t").agg(F.sum(F.lit(1) if held is None else held).alias("n")))
     per_day = counts.where("run = 0").groupBy("t").agg(F.sum("n").alias("on_day"))
     # One row per calendar day, so a single task can add them up.
     until = F.sum("on_day").over(Window.orderBy("t").rowsBetween(Window.unboundedPreceding, 0))
@@ -62,12 +117,13 @@ def outbreaks(arranged: DataFrame, cells: DataFrame, weights: DataFrame, *, max_
     n = counts.where("run = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     in_zones = counts.join(scan_zones(cells, weights), "member").groupBy("run", "cell_id", "zone_cells", "t").agg(F.sum("n").alias("n"))
     in_zones = materialize(in_zones.join(per_day, "t"))
-    chance = _windows(in_zones.where("run > 0"), n, max_days).groupBy("run").agg(F.max("llr").alias("llr"))
+    windows = materialize(_best_windows(in_zones, n, max_days))
+    chance = windows.where("run > 0").groupBy("run").agg(F.max("llr").alias("llr"))
     runs = counts.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0]
 
     order = F.struct("llr", -F.col("days"), -F.col("start"), -F.col("zone_cells"))
     whole = F.struct("zone_cells", "start", "days", "observed", "expected", "llr")
-    best = _windows(in_zones.where("run = 0"), n, max_days).groupBy("cell_id").agg(F.max_by(whole, order).alias("best"))
+    best = windows.where("run = 0").groupBy("cell_id").agg(F.max_by(whole, order).alias("best"))
     strongest = F.array(*[F.lit(r.llr) for r in chance.collect()]).cast("array<double>")
     found = cells.select("cell_id").join(best, "cell_id", "left").select("cell_id", "best.*")
     reached = F.size(F.filter(strongest, lambda c: c >= F.col("llr")))

@@ -6,7 +6,7 @@ import os
 import numpy as np
 import pytest
 
-from gridstats.operators.outbreaks import outbreaks
+from gridstats.operators.outbreaks import outbreaks, shuffled_counts
 from gridstats.operators.regression import spatial_lag_model
 from gridstats.operators.containment import points_in_grids
 from gridstats.plans.common import Tables
@@ -70,6 +70,35 @@ def test_a_planted_outbreak_stands_out(spark):
     assert {(r.llr, r.p_value, r.observed) for r in none.collect()} == {(0.0, 1.0, None)}
 
 
+def test_shuffled_days_keep_the_totals_of_cells_and_days(spark):
+    rng = np.random.default_rng(5)
+    # Made-up incidents, half of them in one cell.
+    rows = [(int(c), int(t)) for c, t in zip(rng.integers(0, 8, 4000) // 4 * rng.integers(1, 4, 4000), rng.integers(0, 30, 4000))]
+    placed = spark.createDataFrame(rows, "cell_id long, t int")
+    got = shuffled_counts(placed, 40).toPandas()
+    tables = got.pivot_table(index=["run", "cell_id"], columns="t", values="n", fill_value=0)
+    real = tables.loc[0]
+    assert len(got) == len(got.drop_duplicates(["run", "cell_id", "t"])) and real.to_numpy().sum() == 4000
+    for run in range(1, 41):
+        dealt = tables.loc[run]
+        assert (dealt.sum(axis=1) == real.sum(axis=1)).all() and (dealt.sum() == real.sum()).all() and not dealt.equals(real)
+    # Each count is hypergeometric; the mean of 40 lies within five standard errors.
+    share, on_day = real.sum(axis=1).to_numpy()[:, None] / 4000, real.sum().to_numpy()
+    mean = np.mean([tables.loc[run].to_numpy() for run in range(1, 41)], axis=0)
+    assert (abs(mean - share * on_day) <= 5 * np.sqrt(share * (1 - share) * on_day / 40)).all()
+    assert shuffled_counts(placed.limit(0), 3).isEmpty()
+
+
+def test_a_row_can_stand_for_many_incidents(spark):
+    # Made-up counts: a million incidents a day in two cells, and half as many again on one day in one of them.
+    counts = [(0, c, t, 1_500_000 if (c, t) == (1, 7) else 1_000_000) for c in (0, 1) for t in range(20)]
+    cells = spark.range(2).withColumnRenamed("id", "cell_id")
+    none = spark.createDataFrame([], "src long, dst long")
+    found = outbreaks(spark.createDataFrame(counts, "run int, cell_id long, t int, n long"), cells, none, held="n").collect()
+    top = max(found, key=lambda r: r.llr)
+    assert (top.cell_id, str(top.start_day), str(top.end_day), top.observed) == (1, "1970-01-08", "1970-01-08", 1_500_000)
+
+
 def _two_stages(w, y, x):
     one = np.ones(len(y))
     z = np.column_stack([one, x, w @ x, w @ w @ x])
