@@ -17,11 +17,13 @@ def card_cells(links: DataFrame, points: DataFrame, layer: tuple[str, DataFrame,
 
     ``links`` is a category's link table, ``points`` the parsed geocodes
     ``id, x, y``. The table is computed once, in order of card id, so that no
-    micro-batch reads links or geocodes again.
+    micro-batch reads links or geocodes again. It grows with the incidents, so
+    batches are joined with it by a shuffle; a broadcast would send all of it
+    through the driver for every batch.
     """
     located = links.select(F.col("cardid").alias("id")).join(points, "id").select("id", "x", "y")
     counts = points_in_grids(located, [layer]).groupBy("id", "cell_id").agg(F.count(F.lit(1)).alias("n"))
-    return materialize(counts.repartitionByRange("id").sortWithinPartitions("id"))
+    return materialize(counts.repartitionByRange("id").sortWithinPartitions("id")).hint("merge")
 
 
 def count_stream(cards: DataFrame, located: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from gridstats.streaming.cell_counts import card_cells, count_stream, read_cell_
 from gridstats.streaming.common import TABLE_BATCHES, file_stream, run_available, table_stream
 from gridstats.streaming.daily_counts import daily_stream, start_daily_counts
 from gridstats.streaming.geocode_ingest import read_ingested, start_geocode_ingest
+from gridstats.streaming.hot_spots import entry_day_counts
 
 
 def _split_cards(folder, landing, parts):
@@ -165,3 +166,12 @@ def test_many_files_come_in_few_batches(spark, data_dir, scratch):
     run_available(stream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True).start())
     assert sum(sizes) == cards.count()
     assert 1 < len(sizes) <= TABLE_BATCHES
+
+
+def test_located_cards_are_not_broadcast_for_every_batch(spark, data_dir, capsys):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    located = card_cells(t.links("accidents"), t.points, t.layer("city"))
+    for counts in (count_stream(t.cards, located), entry_day_counts(t.cards, located)):
+        counts.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
