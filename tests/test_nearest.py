@@ -20,7 +20,7 @@ def _nearest(ids, x, y, k):
     return out
 
 
-@pytest.mark.parametrize("direct", [10**9, 2000, 0])
+@pytest.mark.parametrize("direct", [10**9, 2000, 0, None])
 def test_neighbours_equal_all_pairs(spark, direct):
     rng = np.random.default_rng(3)
     # A lattice with many ties, a dense place, a hot position and a few points far away.
