@@ -226,6 +226,28 @@ def test_lines_with_a_few_changed_letters_are_repeats(spark):
     assert sorted((r.doc_id, r.first_doc) for r in dropped.collect()) == [(2 * i + 1, 2 * i) for i in range(len(pairs))]
 
 
+def test_runs_are_kept_only_for_lines_of_similar_length(spark, capsys):
+    rng = random.Random(12)
+    runs = [(rng.randint(1, 60), node, 20 + node * 3 % 400, rng.randint(0, 9), rng.random() < 0.4) for node in range(200) for _ in range(3)]
+    pieces = {}
+    for run, node, size, _, piece in runs:
+        pieces[run, node, size] = pieces.get((run, node, size), False) or piece
+    want = {
+        (x[1], y[1])
+        for x in pieces
+        for y in pieces
+        if x[0] == y[0] and x[1] < y[1] and (pieces[x] or pieces[y]) and abs(x[2] - y[2]) <= max(x[2], y[2]) // 10
+    }
+    shared = lines._shared(spark.createDataFrame(runs, "run long, node long, size int, place int, piece boolean"), 90)
+    shared.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    buckets = {}
+    for r in shared.collect():
+        buckets.setdefault(r.bucket, set()).add(r.node)
+    assert want and all(any({a, b} <= nodes for nodes in buckets.values()) for a, b in want)
+    assert set().union(*buckets.values()) == {node for pair in want for node in pair}
+
+
 def test_scripts_without_spaces_have_words(spark):
     # Made-up strings of Han characters.
     rng = random.Random(8)
